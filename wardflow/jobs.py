@@ -7,18 +7,41 @@ caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators import profile as P
+from wardflow.plans import analysis as A
 from wardflow.plans import dashboard as D
 from wardflow.plans import reports as R
+from wardflow.plans.load_all import load_all_tables as _load_all
+from wardflow.plans.merge import merge_payment_updates as merge_payments
+from wardflow.plans.prepare import prepare_tables
+from wardflow.schema import ALL_RAW_TABLES
+from wardflow.session import checkpoint_dir
+from wardflow.sources.catalog import create_tables
+from wardflow.sources.csv_io import export_csv
+from wardflow.sources.raw import read_raw_tables
 from wardflow.plans.loaders import select_visit_lines
 from wardflow.plans.pipeline import HospitalLoad
 from wardflow.plans.wide import build_wide_table as _build_wide
 from wardflow.operators.lines import first_per_key
 
 
+_LOADS: dict[tuple[str, str], HospitalLoad] = {}
+
+
 def _load(spark: SparkSession, folder: str) -> HospitalLoad:
-    return HospitalLoad(spark, folder)
+    """The load of ``folder`` for this Spark application, built once.
+
+    Reports of one application share the written load outcomes, the way a
+    deployment loads its batches once and reports on the stored tables.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _LOADS:
+        _LOADS[key] = HospitalLoad(spark, folder)
+    return _LOADS[key]
 
 
 # ---------------------------------------------------------------- loads
@@ -113,11 +136,23 @@ def new_patients_by_month(spark, folder):
 
 # ---------------------------------------------------------------- dashboard
 
+_WIDE: dict[tuple[str, str], DataFrame] = {}
+
+
 def wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    h = _load(spark, folder)
-    return _build_wide(h.payment_lines, h.raw("patients"), h.raw("medical_records"), h.raw("departments"),
-                       h.raw("appointments"), h.raw("doctors"),
-                       h.disease_links.select("patient_id", "disease_name"), h.raw("department_equipment"))
+    """The wide table of ``folder``, written once per application and then scanned.
+
+    Dashboard filters are equality predicates, so they reach the Parquet
+    scan of the written table as pushed filters.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _WIDE:
+        h = _load(spark, folder)
+        wide = _build_wide(h.payment_lines, h.raw("patients"), h.raw("medical_records"), h.raw("departments"),
+                           h.raw("appointments"), h.raw("doctors"),
+                           h.disease_links.select("patient_id", "disease_name"), h.raw("department_equipment"))
+        _WIDE[key] = h.stage(wide, "wide")
+    return _WIDE[key]
 
 
 def build_wide_table(spark, folder):
@@ -174,3 +209,152 @@ def revenue_by_month_year(spark, folder):
 
 def dashboard_filter_options(spark, folder):
     return D.dashboard_filter_options(wide_table(spark, folder))
+
+
+# ---------------------------------------------------------------- profiles
+
+def _raw_tables(spark, folder, names=ALL_RAW_TABLES):
+    return read_raw_tables(spark, folder, names)
+
+
+def table_shapes(spark, folder):
+    return P.table_shapes(_raw_tables(spark, folder))
+
+
+def null_profile(spark, folder):
+    return P.null_profile(_raw_tables(spark, folder))
+
+
+def duplicate_profile(spark, folder):
+    return P.duplicate_profile(_raw_tables(spark, folder))
+
+
+# Foreign keys of the raw batches: (child table, column, parent table).
+REFERENCES = (
+    ("appointments", "patient_id", "patients"), ("visits", "patient_id", "patients"),
+    ("medical_records", "patient_id", "patients"), ("payments", "patient_id", "patients"),
+    ("patient_chronic_diseases", "patient_id", "patients"),
+    ("departments", "doctor_id", "doctors"), ("appointments", "doctor_id", "doctors"),
+    ("visits", "doctor_id", "doctors"), ("medical_records", "doctor_id", "doctors"),
+    ("doctor_department", "doctor_id", "doctors"), ("doctor_phones", "doctor_id", "doctors"),
+    ("medical_records", "department_id", "departments"), ("payments", "department_id", "departments"),
+    ("doctor_department", "department_id", "departments"),
+    ("department_equipment", "department_id", "departments"),
+    ("patient_chronic_diseases", "disease_id", "chronic_diseases"),
+    ("payments", "appointment_id", "appointments"), ("payments", "record_id", "medical_records"),
+)
+
+
+def orphan_report(spark, folder):
+    return P.orphan_report(_raw_tables(spark, folder), REFERENCES)
+
+
+ENTITY_TABLES = ("patients", "doctors", "departments", "chronic_diseases", "appointments", "visits",
+                 "medical_records", "payments")
+
+
+def duplicate_key_report(spark, folder):
+    return P.duplicate_key_report(_raw_tables(spark, folder, ENTITY_TABLES))
+
+
+# ---------------------------------------------------------------- analyses
+
+def salary_box_stats(spark, folder):
+    return A.salary_box_stats(_load(spark, folder).doctors.accepted)
+
+
+def salary_outliers(spark, folder):
+    return A.salary_outliers(_load(spark, folder).doctors.accepted)
+
+
+def age_histogram_by_gender(spark, folder):
+    return A.age_histogram_by_gender(_load(spark, folder).patients.accepted)
+
+
+def monthly_income(spark, folder):
+    return A.monthly_income(_load(spark, folder).payments.accepted)
+
+
+def daily_visits(spark, folder):
+    return A.daily_visits(_load(spark, folder).visits.accepted)
+
+
+def revenue_by_specialization(spark, folder):
+    h = _load(spark, folder)
+    return A.revenue_by_specialization(h.payments.accepted, h.appointments.accepted, h.doctors.accepted)
+
+
+def rating_salary_correlation(spark, folder):
+    return A.rating_salary_correlation(_load(spark, folder).doctors.accepted)
+
+
+def department_occupancy(spark, folder):
+    return A.department_occupancy(_load(spark, folder).departments.accepted)
+
+
+def rating_distribution_by_specialization(spark, folder):
+    return A.rating_distribution_by_specialization(_load(spark, folder).doctors.accepted)
+
+
+def workload_by_specialization(spark, folder):
+    h = _load(spark, folder)
+    return A.workload_by_specialization(h.raw("doctor_department"), h.doctors.accepted)
+
+
+def patient_demographics(spark, folder):
+    return A.patient_demographics(_load(spark, folder).patients.accepted)
+
+
+def appointment_trends(spark, folder):
+    return A.appointment_trends(_load(spark, folder).appointments.accepted)
+
+
+def revenue_by_department(spark, folder):
+    h = _load(spark, folder)
+    return A.revenue_by_department(h.payments.accepted, h.departments.accepted)
+
+
+def approx_distinct_patients_by_month(spark, folder):
+    return A.approx_distinct_patients_by_month(_load(spark, folder).raw("visits"))
+
+
+def approx_cost_quantiles_by_diagnosis(spark, folder):
+    return A.approx_cost_quantiles_by_diagnosis(_load(spark, folder).raw("medical_records"))
+
+
+# ---------------------------------------------------------------- storage jobs
+
+def _scratch(spark, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/wardflow-jobs/{name}-{uuid.uuid4().hex}"
+
+
+def load_all_tables(spark, folder):
+    """Load every batch into a fresh stored-table folder; one row of counts per table."""
+    counts = _load_all(spark, folder, _scratch(spark, "stored"))
+    return counts.select("table_name", "input_rows", "accepted_rows")
+
+
+def create_hospital_schema(spark, folder):
+    """Create the typed tables (database ``hospital``) under a fresh location."""
+    return create_tables(spark, "hospital", _scratch(spark, "hospital-db"))
+
+
+def export_tables_csv(spark, folder):
+    return export_csv(_raw_tables(spark, folder), _scratch(spark, "csv-export"))
+
+
+def merge_payment_updates(spark, folder):
+    return merge_payments(None, _load(spark, folder).raw("payments")).drop("line_no")
+
+
+def prepare_analysis_tables(spark, folder):
+    """Analysis-ready tables: sampled disease links and refilled payment departments.
+
+    Returns the null and duplicate profile of the prepared tables, the
+    figures the notebook prints before exporting them.
+    """
+    h = _load(spark, folder)
+    prepared = prepare_tables(h)
+    nulls = P.null_profile(prepared)
+    dups = P.duplicate_profile(prepared).select("table_name", "duplicate_rows", "duplicate_pct")
+    return nulls.join(dups, "table_name", "inner").orderBy("table_name")

@@ -40,29 +40,51 @@ def remap_orphans(df: DataFrame, fk: str, parents: DataFrame, pk: str | None = N
                   seed: int = 42, tag: str | None = None, row_keys: Sequence[str] = ("line_no",),
                   include_null: bool = False, buckets: int = 64,
                   repairs_col: str = REPAIRS) -> DataFrame:
-    """Replace a key with no parent by a parent key drawn uniformly.
-
-    Only the orphan rows travel to the draw join; the others pass through
-    unchanged, so the extra shuffle is proportional to the orphans. The
-    parent keys are numbered 0..n-1 (``dense_index``) and an orphan takes
-    number ``pmod(draw, n)``. An empty parent table raises.
+    """Replace a key with no parent by a parent key drawn uniformly."""
+    return remap_many(df, [(fk, parents, pk or fk, tag or f"remap:{fk}", include_null)], seed=seed,
+                      row_keys=row_keys, buckets=buckets, repairs_col=repairs_col)
+
+
+def remap_many(df: DataFrame, specs: Sequence[tuple], seed: int = 42,
+               row_keys: Sequence[str] = ("line_no",), buckets: int = 64,
+               repairs_col: str = REPAIRS) -> DataFrame:
+    """Replace keys with no parent by parent keys drawn uniformly, for several keys.
+
+    ``specs`` holds (fk, parents, pk, tag, include_null) per key. Each key is
+    first checked with a left join to its distinct parent keys. Rows with no
+    orphan key pass through; only rows with at least one orphan (a small
+    share) go on to the draw joins. There the parent keys are numbered
+    0..n-1 (``dense_index``) and an orphan takes number ``pmod(draw, n)``;
+    a key that is fine gets a negative, never-matching number derived from
+    its row, so no join key is NULL or shared by many rows. An empty parent
+    table raises.
     """
-    pk = pk or fk
-    tag = tag or f"remap:{fk}"
     df = with_repairs(df, repairs_col)
-    keys = parents.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    marked = df.join(keys.withColumn("_hit", F.lit(True)), F.col(fk) == F.col("_pk"), "left").drop("_pk")
-    orphan = F.col("_hit").isNull() & (F.lit(True) if include_null else F.col(fk).isNotNull())
-    keep = marked.where(~orphan).drop("_hit")
-    pool, n = _parent_pool(parents, pk, buckets)
-    pick = F.when(n > 0, F.pmod(draw(seed, tag, *row_keys), n)).otherwise(
-        F.raise_error(F.lit(f"no parent rows to repair {fk}")).cast("bigint"))
-    fixed = (marked.where(orphan).drop("_hit").withColumn("_pick", pick)
-             .join(pool, F.col("_pick") == F.col("_pidx"), "inner")
-             .withColumn(fk, F.col("_pk").cast(df.schema[fk].dataType))
-             .withColumn(repairs_col, F.array_append(F.col(repairs_col), F.lit(fk)))
-             .drop("_pick", "_pidx", "_pk"))
-    return keep.unionByName(fixed.select(*keep.columns))
+    flags = []
+    for i, (fk, parents, pk, tag, include_null) in enumerate(specs):
+        keys = (parents.select(F.col(pk).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull())
+                .distinct().withColumn(f"_hit{i}", F.lit(True)))
+        df = df.join(keys, F.col(fk) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
+        orphan = F.col(f"_hit{i}").isNull() & (F.lit(True) if include_null else F.col(fk).isNotNull())
+        df = df.withColumn(f"_orphan{i}", orphan).drop(f"_hit{i}")
+        flags.append(f"_orphan{i}")
+    any_orphan = F.greatest(*[F.col(f) for f in flags]) if len(flags) > 1 else F.col(flags[0])
+    keep = df.where(~any_orphan).drop(*flags)
+    todo = df.where(any_orphan)
+    miss = -F.abs(draw(seed, "no-match", *row_keys)) - F.lit(1)
+    for i, (fk, parents, pk, tag, include_null) in enumerate(specs):
+        pool, n = _parent_pool(parents, pk, buckets)
+        pick = F.when(n > 0, F.pmod(draw(seed, tag, *row_keys), n)).otherwise(
+            F.raise_error(F.lit(f"no parent rows to repair {fk}")).cast("bigint"))
+        todo = (todo.withColumn("_pick", F.when(F.col(f"_orphan{i}"), pick).otherwise(miss))
+                .join(pool, F.col("_pick") == F.col("_pidx"), "left")
+                .withColumn(fk, F.when(F.col(f"_orphan{i}"), F.col("_pk").cast(df.schema[fk].dataType))
+                            .otherwise(F.col(fk)))
+                .withColumn(repairs_col, F.when(F.col(f"_orphan{i}"),
+                                                F.array_append(F.col(repairs_col), F.lit(fk)))
+                            .otherwise(F.col(repairs_col)))
+                .drop("_pick", "_pidx", "_pk"))
+    return keep.unionByName(todo.drop(*flags).select(*keep.columns))
 
 
 def nullify_orphans(df: DataFrame, fk: str, parents: DataFrame, pk: str | None = None,
@@ -226,7 +248,7 @@ def _free_assignment(rows: DataFrame, left: str, right: str, taken: DataFrame, p
 
 def reassign_pairs(df: DataFrame, left: str, right: str, left_parents: DataFrame,
                    right_parents: DataFrame, existing: DataFrame | None = None, seed: int = 42,
-                   tag: str = "pairs") -> DataFrame:
+                   tag: str = "pairs", stage=None) -> DataFrame:
     """Resolve (left, right) pairs that are already taken.
 
     A pair is taken when it is stored or held by an earlier line. Such a
@@ -247,7 +269,8 @@ def reassign_pairs(df: DataFrame, left: str, right: str, left_parents: DataFrame
     else:
         ranked = ranked.withColumn("_stored", F.lit(None).cast("boolean"))
     clash = (F.col("_n") > 1) | F.coalesce(F.col("_stored"), F.lit(False))
-    ranked = ranked.withColumn("_clash", clash).drop("_n", "_stored")
+    stage = stage or (lambda frame, name: frame)
+    ranked = stage(ranked.withColumn("_clash", clash).drop("_n", "_stored"), f"{tag}-clashes")
     kept = ranked.where(~F.col("_clash")).drop("_clash")
     todo = ranked.where(F.col("_clash")).drop("_clash")
     taken = kept.select(left, right)
@@ -255,6 +278,7 @@ def reassign_pairs(df: DataFrame, left: str, right: str, left_parents: DataFrame
         taken = taken.unionByName(existing.select(left, right))
     pool = right_parents.select(F.array_sort(F.collect_set(right)).alias("_pool")).scalar()
     first, rest = _free_assignment(todo, left, right, taken, pool, seed, f"{tag}:1")
+    first = stage(first, f"{tag}-first-pass")
     rest = fill_from_parent(rest, left, left_parents, seed=seed, tag=f"{tag}:{left}")
     rest = rest.withColumn(REPAIRS, F.array_append(F.col(REPAIRS), F.lit(left)))
     taken2 = taken.unionByName(first.select(left, right))
@@ -268,7 +292,7 @@ def reassign_pairs(df: DataFrame, left: str, right: str, left_parents: DataFrame
 
 def regenerate_phones(df: DataFrame, owner: str, phone: str, existing: DataFrame | None = None,
                       seed: int = 42, tag: str = "phones", attempts: int = 3,
-                      prefix: str = "01", digits: int = 9) -> DataFrame:
+                      prefix: str = "01", digits: int = 9, stage=None) -> DataFrame:
     """Replace a NULL phone, or one the owner already holds, by a fresh number.
 
     A fresh number is ``prefix`` plus ``digits`` drawn digits that the owner
@@ -285,7 +309,8 @@ def regenerate_phones(df: DataFrame, owner: str, phone: str, existing: DataFrame
     else:
         ranked = ranked.withColumn("_stored", F.lit(None).cast("boolean"))
     need = F.col(phone).isNull() | (F.col("_n") > 1) | F.coalesce(F.col("_stored"), F.lit(False))
-    ranked = ranked.withColumn("_need", need).drop("_n", "_stored")
+    stage = stage or (lambda frame, name: frame)
+    ranked = stage(ranked.withColumn("_need", need).drop("_n", "_stored"), f"{tag}-needs")
     kept = ranked.where(~F.col("_need")).drop("_need")
     todo = ranked.where(F.col("_need")).drop("_need")
     taken = kept.select(owner, phone)
@@ -301,6 +326,7 @@ def regenerate_phones(df: DataFrame, owner: str, phone: str, existing: DataFrame
         trial = trial.join(taken.select(F.col(owner), F.col(phone).alias("_cand")).withColumn("_t", F.lit(True)),
                            [owner, "_cand"], "left")
         trial = trial.withColumn("_n", F.row_number().over(Window.partitionBy(owner, "_cand").orderBy("line_no")))
+        trial = stage(trial, f"{tag}-attempt-{attempt}")
         ok = F.col("_t").isNull() & (F.col("_n") == 1)
         won = (trial.where(ok).withColumn(phone, F.col("_cand"))
                .withColumn(REPAIRS, F.array_append(F.col(REPAIRS), F.lit(phone))).select(*cols))

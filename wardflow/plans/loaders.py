@@ -29,9 +29,10 @@ from wardflow.functions.text import blank_to_null, map_values, normalize_text, s
 from wardflow.operators.lines import distinct_lines, rank_lines
 from wardflow.operators.numbering import ordered_index
 from wardflow.operators.relational import assert_domain, first_failure, mark_parent
+from wardflow.operators.staging import passthrough
 from wardflow.operators.repair import (
     REPAIRS, impute_category, impute_number, nullify_orphans, reassign_pairs,
-    regenerate_phones, rekey_collisions, remap_orphans, suffix_duplicates, with_repairs,
+    regenerate_phones, rekey_collisions, remap_many, remap_orphans, suffix_duplicates, with_repairs,
 )
 from wardflow.schema import (
     GENDERS, KEYS, PAYMENT_METHODS, PAYMENT_STATUSES, SEVERITY_LEVELS, columns,
@@ -162,7 +163,7 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- patients
 
-def load_patients(raw: DataFrame, existing: DataFrame | None = None, check: bool = True) -> LoadResult:
+def load_patients(raw: DataFrame, existing: DataFrame | None = None, check: bool = True, stage=passthrough) -> LoadResult:
     """Lower-case gender (no trimming), map m/f, enforce the table's rules.
 
     An unknown gender aborts the whole load before anything is written.
@@ -192,7 +193,7 @@ def load_patients(raw: DataFrame, existing: DataFrame | None = None, check: bool
 
 # ---------------------------------------------------------------- doctors
 
-def load_doctors(raw: DataFrame, existing: DataFrame | None = None, check: bool = True) -> LoadResult:
+def load_doctors(raw: DataFrame, existing: DataFrame | None = None, check: bool = True, stage=passthrough) -> LoadResult:
     """Strip and lower-case gender (no synonyms); one row per doctor id."""
     df = raw.withColumn("gender", normalize_text("gender"))
     if check:
@@ -206,7 +207,7 @@ def load_doctors(raw: DataFrame, existing: DataFrame | None = None, check: bool
 # ---------------------------------------------------------------- departments
 
 def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | None = None,
-                     seed: int = 42) -> LoadResult:
+                     seed: int = 42, stage=passthrough) -> LoadResult:
     """Give every new line a fresh id and suffixed code; repair bad heads.
 
     New ids continue from the stored maximum (0 when empty) in line order;
@@ -224,6 +225,7 @@ def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | N
         top = F.coalesce(existing.select(F.max("department_id")).scalar(), F.lit(0))
     else:
         top = F.lit(0)
+    df = stage(df, "departments-lines")
     skipped = _settled(df)
     todo = ordered_index(_pending(df), "line_no", "_new", start=1)
     todo = (todo.withColumn("department_id", (top + F.col("_new")).cast("bigint"))
@@ -254,7 +256,7 @@ def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | N
 
 # ---------------------------------------------------------------- chronic diseases
 
-def load_chronic_diseases(raw: DataFrame, existing: DataFrame | None = None) -> LoadResult:
+def load_chronic_diseases(raw: DataFrame, existing: DataFrame | None = None, stage=passthrough) -> LoadResult:
     """One row per id and per name; names differing only in case are one name.
 
     Names are not trimmed: ' Gout ' and 'Gout' differ, and so does a doubled
@@ -279,7 +281,7 @@ def load_chronic_diseases(raw: DataFrame, existing: DataFrame | None = None) ->
 # ---------------------------------------------------------------- appointments
 
 def load_appointments(raw: DataFrame, doctors: DataFrame, patients: DataFrame,
-                      existing: DataFrame | None = None) -> LoadResult:
+                      existing: DataFrame | None = None, stage=passthrough) -> LoadResult:
     """No repair: missing values, unknown parents, long notes and repeated ids reject."""
     df = raw.withColumn("notes", blank_to_null("notes"))
     df = mark_parent(df, "doctor_id", doctors, "doctor_id", "_doctor_ok")
@@ -294,7 +296,8 @@ def load_appointments(raw: DataFrame, doctors: DataFrame, patients: DataFrame,
         ("unknown doctor_id", ~c("_doctor_ok")),
         ("unknown patient_id", ~c("_patient_ok")),
     ]).drop("_doctor_ok", "_patient_ok")
-    df = _first_per_key(df, ["appointment_id"], REJECTED, "duplicate appointment_id")
+    df = _first_per_key(stage(df, "appointments-checked"), ["appointment_id"], REJECTED,
+                        "duplicate appointment_id")
     df = _skip_stored(df, ["appointment_id"], existing)
     return _finish("appointments", [_typed(df, "appointments")], columns("appointments"))
 
@@ -312,9 +315,9 @@ def select_visit_lines(raw: DataFrame, existing: DataFrame | None = None) -> Dat
 
 
 def load_visits(raw: DataFrame, patients: DataFrame, existing: DataFrame | None = None,
-                seed: int = 42) -> LoadResult:
+                seed: int = 42, stage=passthrough) -> LoadResult:
     """Drop incomplete lines, keep the first per visit, repair unknown patients."""
-    df = select_visit_lines(raw, existing)
+    df = stage(select_visit_lines(raw, existing), "visits-lines")
     ok = remap_orphans(_pending(df), "patient_id", patients, seed=seed, tag="visits.patient_id")
     parts = [p.withColumn("visit_date", F.to_date("visit_date")) for p in (ok, _settled(df))]
     return _finish("visits", [_typed(p, "visits") for p in parts], columns("visits"))
@@ -324,7 +327,7 @@ def load_visits(raw: DataFrame, patients: DataFrame, existing: DataFrame | None
 
 def load_medical_records(raw: DataFrame, patients: DataFrame, doctors: DataFrame,
                          departments: DataFrame, existing: DataFrame | None = None,
-                         seed: int = 42, on_conflict: str = "rekey") -> LoadResult:
+                         seed: int = 42, on_conflict: str = "rekey", stage=passthrough) -> LoadResult:
     """Normalise text, keep one line per id, repair keys, impute severity and cost.
 
     ``on_conflict='rekey'`` moves an id that is already stored above both the
@@ -340,13 +343,15 @@ def load_medical_records(raw: DataFrame, patients: DataFrame, doctors: DataFrame
     })
     df = _set_many(df, [("diagnosis is NULL", c("diagnosis").isNull()),
                         ("diagnosis longer than 255", F.length("diagnosis") > 255)], REJECTED)
+    df = stage(df, "medical_records-lines")
     if on_conflict == "skip":
         df = _skip_stored(df, ["record_id"], existing)
         ok = _pending(df)
     else:
         ok = rekey_collisions(_pending(df), "record_id", existing)
-    for fk, parents in (("patient_id", patients), ("doctor_id", doctors), ("department_id", departments)):
-        ok = remap_orphans(ok, fk, parents, seed=seed, tag=f"medical_records.{fk}")
+    ok = remap_many(ok, [(fk, parents, fk, f"medical_records.{fk}", False) for fk, parents in
+                         (("patient_id", patients), ("doctor_id", doctors), ("department_id", departments))],
+                    seed=seed)
     ok = impute_category(ok, "severity_level", SEVERITY_LEVELS, seed=seed, tag="medical_records.severity_level")
     ok = impute_number(ok, "prescription_cost", c("prescription_cost") >= 0, 10, 500, seed=seed,
                        tag="medical_records.prescription_cost", scale=2)
@@ -424,12 +429,12 @@ def repair_payments(ok: DataFrame, patients: DataFrame, appointments: DataFrame,
 
 
 def load_payments(raw: DataFrame, patients: DataFrame, appointments: DataFrame, records: DataFrame,
-                  departments: DataFrame, existing: DataFrame | None = None, seed: int = 42) -> LoadResult:
+                  departments: DataFrame, existing: DataFrame | None = None, seed: int = 42, stage=passthrough) -> LoadResult:
     """Normalise and filter, first line per payment, repair keys, unique transactions.
 
     ``extra['lines']`` holds the line statuses with ids as delivered.
     """
-    lines = select_payment_lines(raw, existing)
+    lines = stage(select_payment_lines(raw, existing), "payments-lines")
     ok = repair_payments(_pending(lines), patients, appointments, records, departments, seed)
     result = _finish("payments", [_typed(p, "payments") for p in (ok, _settled(lines))], columns("payments"))
     result.extra["lines"] = lines
@@ -439,7 +444,7 @@ def load_payments(raw: DataFrame, patients: DataFrame, appointments: DataFrame,
 # ---------------------------------------------------------------- doctor_department
 
 def load_doctor_department(raw: DataFrame, doctors: DataFrame, departments: DataFrame,
-                           existing: DataFrame | None = None, seed: int = 42) -> LoadResult:
+                           existing: DataFrame | None = None, seed: int = 42, stage=passthrough) -> LoadResult:
     """Whole-hour workloads, repaired keys, one row per doctor-department pair."""
     c = F.col
     df = _start(raw, drop_rules=[("doctor_id is NULL", c("doctor_id").isNull()),
@@ -447,12 +452,14 @@ def load_doctor_department(raw: DataFrame, doctors: DataFrame, departments: Data
     df = impute_number(df, "workload_hours_week", c("workload_hours_week") >= 0, 10, 60, seed=seed,
                        tag="doctor_department.workload_hours_week")
     df = df.withColumn("workload_hours_week", round_half_even("workload_hours_week").cast("int"))
-    df = _first_per_key(df, ["doctor_id", "department_id"], DROPPED, "duplicate pair")
+    df = stage(_first_per_key(df, ["doctor_id", "department_id"], DROPPED, "duplicate pair"),
+               "doctor_department-lines")
     ok = _pending(df)
-    ok = remap_orphans(ok, "doctor_id", doctors, seed=seed, tag="doctor_department.doctor_id")
-    ok = remap_orphans(ok, "department_id", departments, seed=seed, tag="doctor_department.department_id")
-    ok = reassign_pairs(ok, "doctor_id", "department_id", doctors, departments, existing, seed=seed,
-                        tag="doctor_department")
+    ok = remap_many(ok, [("doctor_id", doctors, "doctor_id", "doctor_department.doctor_id", False),
+                         ("department_id", departments, "department_id",
+                          "doctor_department.department_id", False)], seed=seed)
+    ok = reassign_pairs(stage(ok, "doctor_department-remapped"), "doctor_id", "department_id", doctors,
+                        departments, existing, seed=seed, tag="doctor_department", stage=stage)
     ok = _set(ok, c("_unresolved"), REJECTED, "no free doctor-department pair").drop("_unresolved")
     return _finish("doctor_department", [_typed(p, "doctor_department") for p in (ok, _settled(df))],
                    columns("doctor_department"))
@@ -461,7 +468,7 @@ def load_doctor_department(raw: DataFrame, doctors: DataFrame, departments: Data
 # ---------------------------------------------------------------- doctor_phones
 
 def load_doctor_phones(raw: DataFrame, doctors: DataFrame, existing: DataFrame | None = None,
-                       seed: int = 42) -> LoadResult:
+                       seed: int = 42, stage=passthrough) -> LoadResult:
     """Normalise to 11 digits, de-duplicate, repair doctors, generate missing or taken phones."""
     c = F.col
     df = raw.withColumn("phone", normalize_phone("phone"))
@@ -469,8 +476,10 @@ def load_doctor_phones(raw: DataFrame, doctors: DataFrame, existing: DataFrame |
     ranked = rank_lines(df, ["doctor_id", "phone"], valid=c("_st").isNull() & c("phone").isNotNull())
     df = _set(ranked.where(~c("_copy")), c("phone").isNotNull() & (c("_rank") > 1), DROPPED,
               "duplicate phone").drop("_copy", "_rank")
+    df = stage(df, "doctor_phones-lines")
     ok = remap_orphans(_pending(df), "doctor_id", doctors, seed=seed, tag="doctor_phones.doctor_id")
-    ok = regenerate_phones(ok, "doctor_id", "phone", existing, seed=seed, tag="doctor_phones.phone")
+    ok = regenerate_phones(stage(ok, "doctor_phones-remapped"), "doctor_id", "phone", existing, seed=seed,
+                           tag="doctor_phones.phone", stage=stage)
     ok = _set(ok, c("_unresolved"), REJECTED, "no free phone number").drop("_unresolved")
     return _finish("doctor_phones", [_typed(p, "doctor_phones") for p in (ok, _settled(df))],
                    columns("doctor_phones"))
@@ -479,7 +488,7 @@ def load_doctor_phones(raw: DataFrame, doctors: DataFrame, existing: DataFrame |
 # ---------------------------------------------------------------- patient_phones
 
 def load_patient_phones(raw: DataFrame, patients: DataFrame, existing: DataFrame | None = None,
-                        seed: int = 42) -> LoadResult:
+                        seed: int = 42, stage=passthrough) -> LoadResult:
     """Trim, keep the first per pair, keep 11-digit phones, skip stored pairs, repair patients."""
     c = F.col
     df = raw.withColumn("phone", strip_edges(c("phone").cast("string")))
@@ -496,7 +505,7 @@ def load_patient_phones(raw: DataFrame, patients: DataFrame, existing: DataFrame
 # ---------------------------------------------------------------- doctor_workplaces
 
 def load_doctor_workplaces(raw: DataFrame, doctors: DataFrame, existing: DataFrame | None = None,
-                           seed: int = 42) -> LoadResult:
+                           seed: int = 42, stage=passthrough) -> LoadResult:
     """First line per pair before trimming, repair doctors, suffix colliding names."""
     c = F.col
     df = _start(raw, drop_rules=[("doctor_id is NULL", c("doctor_id").isNull()),
@@ -505,7 +514,7 @@ def load_doctor_workplaces(raw: DataFrame, doctors: DataFrame, existing: DataFra
     df = df.withColumn("workplace", strip_edges("workplace"))
     df = _set(df, F.length("workplace") > 100, REJECTED, "workplace longer than 100")
     ok = remap_orphans(_pending(df), "doctor_id", doctors, seed=seed, tag="doctor_workplaces.doctor_id")
-    ok = suffix_duplicates(ok, "doctor_id", "workplace", existing)
+    ok = suffix_duplicates(stage(ok, "doctor_workplaces-remapped"), "doctor_id", "workplace", existing)
     return _finish("doctor_workplaces", [_typed(p, "doctor_workplaces") for p in (ok, _settled(df))],
                    columns("doctor_workplaces"))
 
@@ -513,16 +522,18 @@ def load_doctor_workplaces(raw: DataFrame, doctors: DataFrame, existing: DataFra
 # ---------------------------------------------------------------- department_equipment
 
 def load_department_equipment(raw: DataFrame, departments: DataFrame, existing: DataFrame | None = None,
-                              seed: int = 42) -> LoadResult:
+                              seed: int = 42, stage=passthrough) -> LoadResult:
     """Trim names, repair departments, suffix repeated names per department."""
     c = F.col
     df = distinct_lines(raw).withColumn("equipment_name", strip_edges("equipment_name"))
     df = _start(df, drop_rules=[("department_id is NULL", c("department_id").isNull()),
                                 ("equipment_name is NULL", c("equipment_name").isNull())])
-    df = _set(df, F.length("equipment_name") > 100, REJECTED, "equipment_name longer than 100")
+    df = stage(_set(df, F.length("equipment_name") > 100, REJECTED, "equipment_name longer than 100"),
+               "department_equipment-lines")
     ok = remap_orphans(_pending(df), "department_id", departments, seed=seed,
                        tag="department_equipment.department_id")
-    ok = suffix_duplicates(ok, "department_id", "equipment_name", existing)
+    ok = suffix_duplicates(stage(ok, "department_equipment-remapped"), "department_id", "equipment_name",
+                           existing)
     ok = _set(ok, F.length("equipment_name") > 100, REJECTED, "suffixed equipment_name longer than 100")
     return _finish("department_equipment", [_typed(p, "department_equipment") for p in (ok, _settled(df))],
                    columns("department_equipment"))

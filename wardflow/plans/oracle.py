@@ -1,0 +1,3 @@
+"""Reference SQL of the reports, gathered for the entry points."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wardflow.operators.lines import first_per_key
+from wardflow.operators.staging import Stager
 from wardflow.plans import loaders as L
 from wardflow.sources.raw import read_raw
 
@@ -28,9 +29,11 @@ class HospitalLoad:
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  raw: dict[str, DataFrame] | None = None,
-                 stored: dict[str, DataFrame] | None = None, seed: int = 42):
+                 stored: dict[str, DataFrame] | None = None, seed: int = 42,
+                 materialize: bool = True):
         self.spark = spark
         self.folder = folder
+        self.stage = Stager(spark, enabled=materialize)
         self._raw = dict(raw or {})
         self.stored = dict(stored or {})
         self.seed = seed
@@ -48,62 +51,67 @@ class HospitalLoad:
 
     @cached_property
     def patients(self) -> L.LoadResult:
-        return L.load_patients(self.raw("patients"), self.stored.get("patients"))
+        return self._done(L.load_patients(self.raw("patients"), self.stored.get("patients"), stage=self.stage))
 
     @cached_property
     def doctors(self) -> L.LoadResult:
-        return L.load_doctors(self.raw("doctors"), self.stored.get("doctors"))
+        return self._done(L.load_doctors(self.raw("doctors"), self.stored.get("doctors"), stage=self.stage))
 
     @cached_property
     def chronic_diseases(self) -> L.LoadResult:
-        return L.load_chronic_diseases(self.raw("chronic_diseases"), self.stored.get("chronic_diseases"))
+        return self._done(L.load_chronic_diseases(self.raw("chronic_diseases"), self.stored.get("chronic_diseases"), stage=self.stage))
 
     @cached_property
     def departments(self) -> L.LoadResult:
-        return L.load_departments(self.raw("departments"), self.doctors.accepted,
-                                  self.stored.get("departments"), seed=self.seed)
+        return self._done(L.load_departments(self.raw("departments"), self.doctors.accepted,
+                                  self.stored.get("departments"), seed=self.seed, stage=self.stage))
 
     @cached_property
     def appointments(self) -> L.LoadResult:
-        return L.load_appointments(self.raw("appointments"), self.doctors.accepted,
-                                   self.patients.accepted, self.stored.get("appointments"))
+        return self._done(L.load_appointments(self.raw("appointments"), self.doctors.accepted,
+                                   self.patients.accepted, self.stored.get("appointments"), stage=self.stage))
 
     @cached_property
     def visits(self) -> L.LoadResult:
-        return L.load_visits(self.raw("visits"), self.patients.accepted, self.stored.get("visits"),
-                             seed=self.seed)
+        return self._done(L.load_visits(self.raw("visits"), self.patients.accepted, self.stored.get("visits"),
+                             seed=self.seed, stage=self.stage))
 
     @cached_property
     def medical_records(self) -> L.LoadResult:
-        return L.load_medical_records(self.raw("medical_records"), self.patients.accepted,
+        return self._done(L.load_medical_records(self.raw("medical_records"), self.patients.accepted,
                                       self.doctors.accepted, self.departments.accepted,
-                                      self.stored.get("medical_records"), seed=self.seed)
+                                      self.stored.get("medical_records"), seed=self.seed, stage=self.stage))
 
     @cached_property
     def payments(self) -> L.LoadResult:
-        return L.load_payments(self.raw("payments"), self.patients.accepted, self.appointments.accepted,
+        return self._done(L.load_payments(self.raw("payments"), self.patients.accepted, self.appointments.accepted,
                                self.medical_records.accepted, self.departments.accepted,
-                               self.stored.get("payments"), seed=self.seed)
+                               self.stored.get("payments"), seed=self.seed, stage=self.stage))
 
     @cached_property
     def doctor_department(self) -> L.LoadResult:
-        return L.load_doctor_department(self.raw("doctor_department"), self.doctors.accepted,
+        return self._done(L.load_doctor_department(self.raw("doctor_department"), self.doctors.accepted,
                                         self.departments.accepted, self.stored.get("doctor_department"),
-                                        seed=self.seed)
+                                        seed=self.seed, stage=self.stage))
 
     @cached_property
     def doctor_phones(self) -> L.LoadResult:
-        return L.load_doctor_phones(self.raw("doctor_phones"), self.doctors.accepted,
-                                    self.stored.get("doctor_phones"), seed=self.seed)
+        return self._done(L.load_doctor_phones(self.raw("doctor_phones"), self.doctors.accepted,
+                                    self.stored.get("doctor_phones"), seed=self.seed, stage=self.stage))
 
     @cached_property
     def department_equipment(self) -> L.LoadResult:
-        return L.load_department_equipment(self.raw("department_equipment"), self.departments.accepted,
-                                           self.stored.get("department_equipment"), seed=self.seed)
+        return self._done(L.load_department_equipment(self.raw("department_equipment"), self.departments.accepted,
+                                           self.stored.get("department_equipment"), seed=self.seed, stage=self.stage))
 
     def result(self, table: str) -> L.LoadResult:
         return getattr(self, table)
 
+    def _done(self, result: L.LoadResult) -> L.LoadResult:
+        """Write the outcome once; later steps read the written rows."""
+        result.outcome = self.stage(result.outcome, f"{result.table}-outcome")
+        return result
+
     @cached_property
     def payment_lines(self) -> DataFrame:
         """Accepted payment lines with ids as delivered (before any repair)."""
