@@ -1,3 +1,5 @@
-"""Reference SQL of the reports, gathered for the entry points."""
+"""Reference SQL of the reports, by query name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from wardflow.plans.reports_sql import REPORTS_SQL
+
+ORACLE_SQL: dict[str, str] = dict(REPORTS_SQL)

@@ -33,13 +33,13 @@ def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str], skip_bad
            .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", True)
            # Read empty fields as '' so that only fields absent from a short line are NULL.
            .option("nullValue", "\u0001").option("emptyValue", "").csv(path))
-    tokens = [F.lit(t) for t in MISSING_TOKENS]
-    cleaned = {c: F.when(F.lower(F.col(c)).isin(*tokens), F.lit(None)).otherwise(F.col(c)) for c in schema}
-    out = raw.withColumns(cleaned)
     # A short line leaves its missing fields NULL; present empty fields are ''.
     last = list(schema)[-1]
-    out = (out.withColumn("_skipped", F.col(_OVERFLOW).isNotNull())
-              .withColumn("_padded", F.col(_OVERFLOW).isNull() & raw[last].isNull()))
+    flagged = (raw.withColumn("_skipped", F.col(_OVERFLOW).isNotNull())
+                  .withColumn("_padded", F.col(_OVERFLOW).isNull() & F.col(last).isNull()))
+    tokens = [F.lit(t) for t in MISSING_TOKENS]
+    cleaned = {c: F.when(F.lower(F.col(c)).isin(*tokens), F.lit(None)).otherwise(F.col(c)) for c in schema}
+    out = flagged.withColumns(cleaned)
     typed = out.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c) for c, t in schema.items()],
                        "_skipped", "_padded")
     return typed.where(~F.col("_skipped")) if skip_bad_lines else typed
