@@ -1,8 +1,10 @@
 """Load every raw batch in foreign-key order, resumable after a stop.
 
 Each table is loaded into a fresh attempt folder
-``<target>/<table>/attempt=<id>``. Only after its accepted rows, rejected
-rows and counts are written is a one-row commit marker written to
+``<target>/<table>/attempt=<id>``: the outcome of every input line (status,
+reason, repairs and cleaned values; accepted and rejected rows are views of
+it) and the counts. Only after both are written is a one-row commit marker
+written to
 ``<target>/_commits/<table>/attempt=<id>``. A rerun skips committed tables
 and reads their stored rows as parents; an uncommitted attempt is ignored
 (never deleted), so a stopped run leaves no half table behind and a resumed
@@ -17,8 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wardflow.operators.staging import Stager
 from wardflow.plans import loaders as L
-from wardflow.schema import RAW_TABLES
+from wardflow.schema import KEYS, RAW_TABLES, columns
 from wardflow.sources.raw import read_raw
 
 
@@ -36,38 +39,45 @@ def _committed(spark: SparkSession, target: str, table: str) -> str | None:
 
 
 def stored_table(spark: SparkSession, target: str, table: str, part: str = "accepted") -> DataFrame | None:
-    """Rows of a committed table (``part`` = accepted, rejected or counts)."""
+    """Rows of a committed table (``part`` = accepted, rejected, outcome or counts)."""
     attempt = _committed(spark, target, table)
     if attempt is None:
         return None
-    return spark.read.parquet(f"{target}/{table}/attempt={attempt}/{part}")
+    base = f"{target}/{table}/attempt={attempt}"
+    if part in ("outcome", "counts"):
+        return spark.read.parquet(f"{base}/{part}")
+    outcome = spark.read.parquet(f"{base}/outcome")
+    result = L.LoadResult(table, outcome, columns(table), list(KEYS[table]))
+    return result.accepted if part == "accepted" else result.rejected
 
 
-def _run_loader(table: str, raw: DataFrame, parents: dict[str, DataFrame], seed: int) -> L.LoadResult:
+def _run_loader(table: str, raw: DataFrame, parents: dict[str, DataFrame], seed: int,
+                stage) -> L.LoadResult:
     p = parents
+    kw = {"stage": stage}
     if table == "patients":
-        return L.load_patients(raw)
+        return L.load_patients(raw, **kw)
     if table == "doctors":
-        return L.load_doctors(raw)
+        return L.load_doctors(raw, **kw)
     if table == "chronic_diseases":
-        return L.load_chronic_diseases(raw)
+        return L.load_chronic_diseases(raw, **kw)
     if table == "departments":
-        return L.load_departments(raw, p["doctors"], seed=seed)
+        return L.load_departments(raw, p["doctors"], seed=seed, **kw)
     if table == "appointments":
-        return L.load_appointments(raw, p["doctors"], p["patients"])
+        return L.load_appointments(raw, p["doctors"], p["patients"], **kw)
     if table == "visits":
-        return L.load_visits(raw, p["patients"], seed=seed)
+        return L.load_visits(raw, p["patients"], seed=seed, **kw)
     if table == "doctor_phones":
-        return L.load_doctor_phones(raw, p["doctors"], seed=seed)
+        return L.load_doctor_phones(raw, p["doctors"], seed=seed, **kw)
     if table == "medical_records":
-        return L.load_medical_records(raw, p["patients"], p["doctors"], p["departments"], seed=seed)
+        return L.load_medical_records(raw, p["patients"], p["doctors"], p["departments"], seed=seed, **kw)
     if table == "doctor_department":
-        return L.load_doctor_department(raw, p["doctors"], p["departments"], seed=seed)
+        return L.load_doctor_department(raw, p["doctors"], p["departments"], seed=seed, **kw)
     if table == "department_equipment":
-        return L.load_department_equipment(raw, p["departments"], seed=seed)
+        return L.load_department_equipment(raw, p["departments"], seed=seed, **kw)
     if table == "payments":
         return L.load_payments(raw, p["patients"], p["appointments"], p["medical_records"], p["departments"],
-                               seed=seed)
+                               seed=seed, **kw)
     raise KeyError(table)
 
 
@@ -85,12 +95,11 @@ def load_all_tables(spark: SparkSession, folder: str, target: str, seed: int = 4
         if _committed(spark, target, table) is None:
             attempt = uuid.uuid4().hex
             base = f"{target}/{table}/attempt={attempt}"
-            result = _run_loader(table, read_raw(spark, folder, table), parents, seed)
+            stage = Stager(spark, root=f"{base}/stages")
+            result = _run_loader(table, read_raw(spark, folder, table), parents, seed, stage)
             result.outcome.write.parquet(f"{base}/outcome")
             outcome = spark.read.parquet(f"{base}/outcome")
             done = L.LoadResult(result.table, outcome, result.columns, result.keys)
-            done.accepted.write.parquet(f"{base}/accepted")
-            done.rejected.write.parquet(f"{base}/rejected")
             done.counts().write.parquet(f"{base}/counts")
             spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
                 f"{target}/_commits/{table}/attempt={attempt}")

@@ -28,14 +28,14 @@ from wardflow.functions.phones import normalize_phone
 from wardflow.functions.text import blank_to_null, map_values, normalize_text, strip_edges
 from wardflow.operators.lines import distinct_lines, rank_lines
 from wardflow.operators.numbering import ordered_index
-from wardflow.operators.relational import assert_domain, first_failure, mark_parent
+from wardflow.operators.relational import assert_domain, first_failure, mark_parent, require_columns
 from wardflow.operators.staging import passthrough
 from wardflow.operators.repair import (
     REPAIRS, impute_category, impute_number, nullify_orphans, reassign_pairs,
     regenerate_phones, rekey_collisions, remap_many, remap_orphans, suffix_duplicates, with_repairs,
 )
 from wardflow.schema import (
-    GENDERS, KEYS, PAYMENT_METHODS, PAYMENT_STATUSES, SEVERITY_LEVELS, columns,
+    GENDERS, KEYS, PAYMENT_METHODS, PAYMENT_STATUSES, SEVERITY_LEVELS, TABLES, columns,
 )
 
 STATUS = "status"
@@ -157,7 +157,6 @@ def _finish(table: str, parts: list[DataFrame], out_cols: list[str], extra: dict
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
-    from wardflow.schema import TABLES
     return df.withColumns({c: F.col(c).cast(t) for c, t in TABLES[table].items() if c in df.columns})
 
 
@@ -194,7 +193,12 @@ def load_patients(raw: DataFrame, existing: DataFrame | None = None, check: bool
 # ---------------------------------------------------------------- doctors
 
 def load_doctors(raw: DataFrame, existing: DataFrame | None = None, check: bool = True, stage=passthrough) -> LoadResult:
-    """Strip and lower-case gender (no synonyms); one row per doctor id."""
+    """Strip and lower-case gender (no synonyms); one row per doctor id.
+
+    Only ``doctor_id`` and ``gender`` are required; other absent columns are
+    added as typed NULL.
+    """
+    raw = require_columns(raw, ["doctor_id", "gender", "line_no"], TABLES["doctors"])
     df = raw.withColumn("gender", normalize_text("gender"))
     if check:
         assert_domain(df, "gender", GENDERS)
@@ -434,6 +438,8 @@ def load_payments(raw: DataFrame, patients: DataFrame, appointments: DataFrame,
 
     ``extra['lines']`` holds the line statuses with ids as delivered.
     """
+    raw = require_columns(raw, ["payment_id", "patient_id", "method", "amount", "payment_date",
+                                "payment_status", "line_no"], TABLES["payments"])
     lines = stage(select_payment_lines(raw, existing), "payments-lines")
     ok = repair_payments(_pending(lines), patients, appointments, records, departments, seed)
     result = _finish("payments", [_typed(p, "payments") for p in (ok, _settled(lines))], columns("payments"))
