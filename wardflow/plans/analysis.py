@@ -140,18 +140,23 @@ def revenue_by_department(payments: DataFrame, departments: DataFrame) -> DataFr
             .orderBy(F.desc("revenue"), "department_id"))
 
 
-def approx_distinct_patients_by_month(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients_by_month(visits: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per month, exact distinct visits.
 
-    With ``rsd`` = 1% the estimate is within 5% of the exact count far more
-    often than 95% of the time; its sketch has a fixed size per month.
+    With ``rsd`` = 1.5% a 5% error is more than three standard errors, so
+    each month is within 5% of the exact count far more often than 95% of
+    the time; the sketch has a fixed size per month. The exact visit count
+    is a separate distinct-then-count aggregate: folded into one aggregate,
+    Spark's distinct rewrite would carry every sketch through its expanded
+    rows.
     """
     rows = visits.where(F.col("visit_date").isNotNull() & F.col("patient_id").isNotNull())
-    return (rows.groupBy(F.year("visit_date").cast("int").alias("year"),
-                         F.month("visit_date").cast("int").alias("month"))
-            .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"),
-                 F.count_distinct("visit_id").alias("exact_visits"))
-            .orderBy("year", "month"))
+    month = [F.year("visit_date").cast("int").alias("year"), F.month("visit_date").cast("int").alias("month")]
+    approx = rows.groupBy(*month).agg(F.approx_count_distinct("patient_id", rsd).cast("double")
+                                      .alias("approx_patients"))
+    exact = (rows.select(*month, "visit_id").distinct().groupBy("year", "month")
+             .agg(F.count(F.lit(1)).alias("exact_visits")))
+    return approx.join(exact, ["year", "month"], "inner").orderBy("year", "month")
 
 
 def approx_cost_quantiles_by_diagnosis(records: DataFrame, accuracy: int = 10000) -> DataFrame:
