@@ -68,7 +68,7 @@ def ingest_payments(spark: SparkSession, source: str, schema: StructType, parent
 
 
 def stored_payments(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested payments table (contract columns)."""
+    """The ingested payments table, in the stored payments layout."""
     rows = committed_rows(spark, target)
     if rows is None:
         return spark.createDataFrame([], ddl("payments"))
