@@ -291,14 +291,15 @@ def reassign_pairs(df: DataFrame, left: str, right: str, left_parents: DataFrame
 
 
 def regenerate_phones(df: DataFrame, owner: str, phone: str, existing: DataFrame | None = None,
-                      seed: int = 42, tag: str = "phones", attempts: int = 3,
-                      prefix: str = "01", digits: int = 9, stage=None) -> DataFrame:
+                      seed: int = 42, tag: str = "phones", prefix: str = "01", digits: int = 9,
+                      stage=None) -> DataFrame:
     """Replace a NULL phone, or one the owner already holds, by a fresh number.
 
-    A fresh number is ``prefix`` plus ``digits`` drawn digits that the owner
-    does not hold yet. With 10^9 numbers per owner a clash is rare; each
-    attempt redraws only the clashing lines, and lines that clash on every
-    attempt get ``_unresolved`` = true.
+    A fresh number is ``prefix`` plus ``digits`` digits that the owner does not
+    hold yet. An owner with m lines to fill and t numbers is offered m + t
+    distinct candidates; at most t of them are taken, so the n-th line gets the
+    n-th free one and none is left without. ``_unresolved`` is true only where
+    the owner is NULL.
     """
     df = with_repairs(df)
     ranked = df.withColumn("_n", F.when(F.col(phone).isNotNull(), F.row_number().over(
@@ -312,25 +313,25 @@ def regenerate_phones(df: DataFrame, owner: str, phone: str, existing: DataFrame
     stage = stage or (lambda frame, name: frame)
     ranked = stage(ranked.withColumn("_need", need).drop("_n", "_stored"), f"{tag}-needs")
     kept = ranked.where(~F.col("_need")).drop("_need")
-    todo = ranked.where(F.col("_need")).drop("_need")
+    todo = ranked.where(F.col("_need")).drop("_need").withColumn(
+        "_place", F.row_number().over(Window.partitionBy(owner).orderBy("line_no")))
     taken = kept.select(owner, phone)
     if existing is not None:
         taken = taken.unionByName(existing.select(owner, phone))
+    taken = taken.distinct()
+    need = todo.where(F.col(owner).isNotNull()).groupBy(owner).agg(F.max("_place").alias("_m"))
+    offered = need.join(taken.groupBy(owner).agg(F.count(F.lit(1)).alias("_t")), owner, "left")
+    steps = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_m") + F.coalesce(F.col("_t"), F.lit(0))))
+    # The step has no factor in common with a power of ten, so an owner's candidates all differ.
+    number = F.pmod(F.pmod(draw(seed, tag, F.col(owner)), F.lit(10 ** digits)) + F.col("_k") * F.lit(618_033_989),
+                    F.lit(10 ** digits))
+    candidates = offered.select(owner, steps.alias("_k")).withColumn(
+        "_fresh", F.concat(F.lit(prefix), F.lpad(number.cast("string"), digits, "0")))
+    free = candidates.join(taken.withColumnRenamed(phone, "_fresh"), [owner, "_fresh"], "left_anti")
+    free = free.select(owner, "_fresh", F.row_number().over(Window.partitionBy(owner).orderBy("_k")).alias("_place"))
+    filled = (todo.join(free, [owner, "_place"], "left").withColumn(phone, F.coalesce("_fresh", phone))
+              .withColumn(REPAIRS, F.when(F.col("_fresh").isNotNull(), F.array_append(F.col(REPAIRS), F.lit(phone)))
+                          .otherwise(F.col(REPAIRS))))
     cols = kept.columns
-    out = kept.withColumn("_unresolved", F.lit(False))
-    modulus = 10 ** digits
-    for attempt in range(attempts):
-        cand = F.concat(F.lit(prefix), F.lpad(F.pmod(draw(seed, tag, F.col("line_no"), F.lit(attempt)),
-                                                     F.lit(modulus)).cast("string"), digits, "0"))
-        trial = todo.withColumn("_cand", cand)
-        trial = trial.join(taken.select(F.col(owner), F.col(phone).alias("_cand")).withColumn("_t", F.lit(True)),
-                           [owner, "_cand"], "left")
-        trial = trial.withColumn("_n", F.row_number().over(Window.partitionBy(owner, "_cand").orderBy("line_no")))
-        trial = stage(trial, f"{tag}-attempt-{attempt}")
-        ok = F.col("_t").isNull() & (F.col("_n") == 1)
-        won = (trial.where(ok).withColumn(phone, F.col("_cand"))
-               .withColumn(REPAIRS, F.array_append(F.col(REPAIRS), F.lit(phone))).select(*cols))
-        out = out.unionByName(won.withColumn("_unresolved", F.lit(False)))
-        taken = taken.unionByName(won.select(owner, phone))
-        todo = trial.where(~ok).select(*cols)
-    return out.unionByName(todo.withColumn("_unresolved", F.lit(True)))
+    return kept.withColumn("_unresolved", F.lit(False)).unionByName(
+        filled.select(*cols, F.col("_fresh").isNull().alias("_unresolved")))

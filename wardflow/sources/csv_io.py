@@ -4,44 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardflow.functions.numbers import to_number
+
 # Text that means "no value" in raw batch files, compared case-insensitively.
 MISSING_TOKENS = ("", "na", "n/a", "null")
 
-_OVERFLOW = "_extra_field"
 _CORRUPT = "_corrupt_line"
+_NUMBERS = ("int", "bigint", "smallint", "tinyint", "decimal", "double", "float")
+# A comma outside quotes: an even number of quotes follows it.
+_FIELD_END = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
+def _typed(column: str, dtype: str) -> Column:
+    if dtype == "string":
+        return F.col(column)
+    if dtype.startswith(("double", "float")) or not dtype.startswith(_NUMBERS):
+        return F.col(column).try_cast(dtype)
+    return to_number(column, dtype)
 
 
 def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str], skip_bad_lines: bool = True,
              multiline: bool = False) -> DataFrame:
-    """Read CSV files with a header, one column per ``schema`` entry.
-
-    Every field is read as text, missing-value tokens become NULL, and each
-    column is then cast with ``try_cast`` so a value that does not parse is
-    NULL. Short lines get NULL for the missing fields. A line with more
-    fields than the header fills the extra overflow column and, with
-    ``skip_bad_lines``, is skipped. Adds ``_padded`` (the line lacked fields)
-    and ``_skipped`` counts are available from :func:`csv_line_counts`.
+    """Read CSV files with a header, one typed column per ``schema`` entry.
+
+    Missing-value tokens and values that do not parse become NULL; ``12.0`` is
+    a valid integer. The number of fields of a line that differs from the
+    header's is counted on the line itself, so that empty fields count: a
+    shorter line gets NULL for the missing fields and is marked ``_padded``, a
+    longer one is marked ``_skipped`` and, with ``skip_bad_lines``, left out.
     """
-    fields = [StructField(c, StringType(), True) for c in schema] + [
-        StructField(_OVERFLOW, StringType(), True), StructField(_CORRUPT, StringType(), True)]
+    fields = [StructField(c, StringType(), True) for c in schema] + [StructField(_CORRUPT, StringType(), True)]
     raw = (spark.read.schema(StructType(fields)).option("header", True).option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", _CORRUPT).option("multiLine", multiline)
            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", True)
-           # Read empty fields as '' so that only fields absent from a short line are NULL.
            .option("nullValue", "\u0001").option("emptyValue", "").csv(path))
-    # A short line leaves its missing fields NULL; present empty fields are ''.
-    last = list(schema)[-1]
-    flagged = (raw.withColumn("_skipped", F.col(_OVERFLOW).isNotNull())
-                  .withColumn("_padded", F.col(_OVERFLOW).isNull() & F.col(last).isNull()))
-    tokens = [F.lit(t) for t in MISSING_TOKENS]
-    cleaned = {c: F.when(F.lower(F.col(c)).isin(*tokens), F.lit(None)).otherwise(F.col(c)) for c in schema}
-    out = flagged.withColumns(cleaned)
-    typed = out.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c) for c, t in schema.items()],
-                       "_skipped", "_padded")
+    count = F.regexp_count(F.col(_CORRUPT), F.lit(_FIELD_END)) + 1
+    flagged = raw.withColumns({"_skipped": F.coalesce(count > len(schema), F.lit(False)),
+                               "_padded": F.coalesce(count < len(schema), F.lit(False))})
+    cleaned = {c: F.when(~F.lower(F.col(c)).isin(*MISSING_TOKENS), F.col(c)) for c in schema}
+    typed = flagged.withColumns(cleaned).select(*[_typed(c, t).alias(c) for c, t in schema.items()], "_skipped", "_padded")
     return typed.where(~F.col("_skipped")) if skip_bad_lines else typed
 
 
@@ -55,10 +61,11 @@ def csv_line_counts(spark: SparkSession, path: str, schema: Mapping[str, str], n
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
-    """UTF-8 CSV with a header; edge spaces kept; values with quotes or line breaks quoted."""
+    """UTF-8 CSV with a header; edge spaces and microseconds kept; values with quotes or line breaks quoted."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
        .option("quoteAll", False).option("nullValue", null_value).option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("timestampNTZFormat", _TIMESTAMP).option("timestampFormat", _TIMESTAMP + "XXX")
        .option("encoding", "UTF-8").csv(path))
 
 

@@ -8,9 +8,13 @@ its payment already stored, so it never adds a row.
 
 Exactly-once without deleting anything: a micro-batch writes its rows to
 ``<target>/data/batch_id=<n>/attempt=<uuid>`` and then a commit marker to
-``<target>/_commits``. A batch replayed after a failure writes a second
-attempt with the same rows (the batch's input and every repair are
-deterministic), and readers take one committed attempt per batch.
+``<target>/_commits``. A batch replayed after its commit changes nothing; one
+that stopped before it writes a new attempt, and readers take only committed
+attempts.
+
+A payment is decided by its first valid line. If that line is rejected because
+its transaction id is taken, the payment id is remembered with the rejected
+lines, so that a later batch treats further lines as one batch would.
 """
 
 from __future__ import annotations
@@ -38,17 +42,35 @@ def committed_rows(spark: SparkSession, target: str, part: str = "data") -> Data
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
+def is_committed(spark: SparkSession, target: str, batch_id: int) -> bool:
+    try:
+        return not spark.read.parquet(f"{target}/_commits").where(F.col("batch_id") == batch_id).isEmpty()
+    except AnalysisException:
+        return False
+
+
+def decided_payments(spark: SparkSession, target: str) -> DataFrame | None:
+    """Payment ids that earlier batches settled, with the transaction ids in use."""
+    stored = committed_rows(spark, target)
+    if stored is None:
+        return None
+    refused = committed_rows(spark, target, "rejected").where(F.col("status") == L.REJECTED)
+    return stored.select("payment_id", "transaction_id").unionByName(
+        refused.select("payment_id", F.lit(None).cast("string").alias("transaction_id")))
+
+
 def _process(spark: SparkSession, target: str, parents: dict[str, DataFrame], seed: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        stored = committed_rows(spark, target)
-        lines = L.select_payment_lines(batch, stored, order=("received_at", "line_no"))
+        if is_committed(spark, target, batch_id):
+            return
+        lines = L.select_payment_lines(batch, decided_payments(spark, target), order=("received_at", "line_no"))
         ok = lines.where(F.col("_st").isNull())
         ok = L.repair_payments(ok, parents["patients"], parents["appointments"], parents["medical_records"],
                                parents["departments"], seed)
         attempt = uuid.uuid4().hex
         (ok.select(*STORED_COLUMNS).write.parquet(f"{target}/data/batch_id={batch_id}/attempt={attempt}"))
         rejected = lines.where(F.col("_st").isNotNull()).select(
-            "line_no", F.col("_st")["status"].alias("status"), F.col("_st")["reason"].alias("reason"))
+            "line_no", "payment_id", F.col("_st")["status"].alias("status"), F.col("_st")["reason"].alias("reason"))
         rejected.write.parquet(f"{target}/rejected/batch_id={batch_id}/attempt={attempt}")
         spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append") \
             .parquet(f"{target}/_commits")
