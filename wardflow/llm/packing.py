@@ -25,59 +25,55 @@ from wardflow.operators.staging import Stager
 
 #: Sequences that one task fills, and how many of them may be open at once.
 TASK_SEQUENCES, OPEN_SEQUENCES = 2000, 1000
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 600_000
+#: Words, and runs of letters or signs, whose ids a Python worker remembers.
+KNOWN_WORDS, KNOWN_PARTS = 300_000, 600_000
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds:
+class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, remembered.
 
     The vocabulary drops white space and joins nothing across it, so a text's
     ids are those of its words. Letters and the signs after them are separate
-    pre-tokens, which lets ``word`` and ``word,`` share an entry.
+    pre-tokens, which lets ``word`` and ``word,`` share what is remembered.
     """
 
     def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         self.parts: dict[str, bytes] = {}
 
     def encode(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # a single pre-token that needs no normalising but lower case
+            return np.array([t.id for t in self.model.tokenize(word.lower())], "<u4").tobytes()
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def part(self, word: str) -> bytes:
         ids = self.parts.get(word)
         if ids is None:
+            if len(self.parts) >= KNOWN_PARTS:
+                self.parts.clear()
             ids = self.parts[word] = self.encode(word)
         return ids
 
-    def __call__(self, text: str) -> bytes:
-        known, words = self.known, text.encode().split()
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) + len(self.parts) > KNOWN_WORDS:
-            known.clear()
-            self.parts.clear()
-        out = []
-        for w in words:
-            ids = known.get(w)
-            if ids is None:
-                word = w.decode()
-                letters = word.rstrip(SIGNS)
-                if letters.isalpha() and max(letters) < "\u0250":
-                    ids = self.part(letters.lower())
-                    if len(letters) < len(word):
-                        ids += self.part(word[len(letters):])
-                else:
-                    ids = self.encode(word)
-                known[w] = ids
-            out.append(ids)
-        return b"".join(out)
+    def __missing__(self, data: bytes) -> bytes:
+        word = data.decode()
+        letters = word.rstrip(SIGNS)
+        if letters.isalpha() and max(letters) < "\u0250":
+            ids = self.part(letters.lower())
+            if len(letters) < len(word):
+                ids += self.part(word[len(letters):])
+        else:
+            ids = self.encode(word)
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[data] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -91,7 +87,7 @@ def _cut(content: str, room: int, end_id: int):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = ids_of(text) + end
+                ids = ids_of.of_text(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * room)):
                     part = ids[at:at + 4 * room]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
