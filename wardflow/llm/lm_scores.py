@@ -28,6 +28,8 @@ WIDTH = 2 * SIDE + 1
 #: Bytes of text that a task looks at together.
 BLOCK_BYTES = 4_000_000
 ROUNDS, PART_WINDOWS, BATCH, RATE = 5, 400_000, 1024, 0.004
+#: Weights that travel in one row.
+SLICE = 4096
 SHAPES = {"context": (2 * SIDE * 256, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, 256), "out_bias": (256,)}
 
 
@@ -123,10 +125,19 @@ def _train_part(weights: dict[str, np.ndarray], turn: int):
             network = WindowNetwork(dict(weights))
             network.train(packed[order], counts[order], turn, RATE / (1 + turn))
             flat = np.concatenate([network.weights[k].ravel() for k in SHAPES])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype="i4")), pa.array(flat.astype("f8")), pa.array(np.full(len(flat), float(counts.sum())))], ["place", "value", "weight"])
+            pieces = [flat[at:at + SLICE].astype("<f4").tobytes() for at in range(0, len(flat), SLICE)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces), pa.array([float(counts.sum())] * len(pieces))], ["slice", "weights", "n"])
     return run
 
 
+def _average(table: pa.Table) -> pa.Table:
+    """Mean of one slice of the weights over all parts, each counting as much as its windows occur."""
+    total, n = 0.0, 0.0
+    for values, part in zip(table.column("weights"), table.column("n").to_pylist()):
+        total, n = total + part * np.frombuffer(values.as_py(), "<f4").astype("f8"), n + part
+    return pa.table({"slice": table.column("slice")[:1], "weights": pa.array([(total / n).astype("<f4").tobytes()])})
+
+
 def train_network(documents: DataFrame) -> WindowNetwork:
     """Trains on the windows of all texts. Only weights come to the driver, about 60,000 numbers a round."""
     stage = Stager(documents.sparkSession)
@@ -137,10 +148,10 @@ def train_network(documents: DataFrame) -> WindowNetwork:
     network = WindowNetwork()
     for turn in range(ROUNDS):
         # Dealt again each round, so that a part's windows differ from the last one's.
-        trained = dealt.repartition(parts, F.xxhash64("window", F.lit(turn))).mapInArrow(_train_part(network.weights, turn), "place int, value double, weight double")
-        mean = trained.groupBy("place").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value")).toPandas()
-        if len(mean):
-            flat, at = mean.sort_values("place")["value"].to_numpy(np.float32), 0
+        trained = dealt.repartition(parts, F.xxhash64("window", F.lit(turn))).mapInArrow(_train_part(network.weights, turn), "slice int, weights binary, n double")
+        mean = trained.groupBy("slice").applyInArrow(_average, "slice int, weights binary").collect()
+        if mean:
+            flat, at = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(mean)), "<f4").copy(), 0
             for k, shape in SHAPES.items():
                 size = int(np.prod(shape))
                 network.weights[k] = flat[at:at + size].reshape(shape)
