@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wardflow.operators import profile as P
 from wardflow.plans import analysis as A
@@ -150,7 +150,8 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
         h = _load(spark, folder)
         wide = _build_wide(h.payment_lines, h.raw("patients"), h.raw("medical_records"), h.raw("departments"),
                            h.raw("appointments"), h.raw("doctors"),
-                           h.disease_links.select("patient_id", "disease_name"), h.raw("department_equipment"))
+                           h.disease_links.select("patient_id", "disease_name"), h.raw("department_equipment"),
+                           stage=h.stage)
         _WIDE[key] = h.stage(wide, "wide")
     return _WIDE[key]
 
@@ -322,6 +323,22 @@ def approx_cost_quantiles_by_diagnosis(spark, folder):
     return A.approx_cost_quantiles_by_diagnosis(_load(spark, folder).raw("medical_records"))
 
 
+def free_appointment_slots(spark, folder):
+    return A.free_appointment_slots(_load(spark, folder).appointments.accepted)
+
+
+def patient_flow_between_departments(spark, folder):
+    """Moves between departments, without records whose patient or department was repaired."""
+    h = _load(spark, folder)
+    repaired = F.arrays_overlap("_repairs", F.array(F.lit("patient_id"), F.lit("department_id")))
+    records = h.medical_records.outcome.where((F.col("status") == "accepted") & ~repaired)
+    return A.patient_flow(records, h.departments.accepted)
+
+
+def forecast_daily_visits(spark, folder):
+    return A.forecast_daily_visits(_load(spark, folder).visits.accepted, 2024)
+
+
 # ---------------------------------------------------------------- storage jobs
 
 def _scratch(spark, name: str) -> str:

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+#: Tasks that can number a table side by side. Fixed, so that numbers don't depend on the cluster.
+BUCKETS = 4096
+
 
 def _bucket_offsets(numbered: DataFrame) -> DataFrame:
     sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -22,7 +25,7 @@ def _bucket_offsets(numbered: DataFrame) -> DataFrame:
 
 
 def dense_index(df: DataFrame, keys: Sequence[str], index_col: str = "_idx",
-                buckets: int = 64, start: int = 0) -> DataFrame:
+                buckets: int = BUCKETS, start: int = 0) -> DataFrame:
     """Number rows 0..n-1 (plus ``start``) in an order fixed by ``keys``.
 
     Rows must be distinct on ``keys``. Buckets come from a hash of the keys,
@@ -39,7 +42,7 @@ def dense_index(df: DataFrame, keys: Sequence[str], index_col: str = "_idx",
 
 
 def ordered_index(df: DataFrame, order: str, index_col: str = "_idx",
-                  buckets: int = 64, start: int = 0) -> DataFrame:
+                  buckets: int = BUCKETS, start: int = 0) -> DataFrame:
     """Number rows 0..n-1 (plus ``start``) in ascending ``order``.
 
     ``order`` is a unique integer column. Buckets are equal-width ranges of

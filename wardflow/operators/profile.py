@@ -64,19 +64,25 @@ def orphan_report(tables: Mapping[str, DataFrame],
     """Per (child, column, parent): non-NULL references and those with no parent.
 
     Children count each ``line_no`` once; a parent key is any value of the
-    parent table's first column.
+    parent table's first column. References are counted per key before they meet
+    the parents, so a key in many lines costs no more than another.
     """
-    frames = []
-    for child, col, parent in references:
-        pdf = tables[parent]
-        keys = pdf.select(F.col(pdf.columns[0]).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
-        refs = distinct_lines(tables[child]).select(col).where(F.col(col).isNotNull())
-        joined = refs.join(keys, F.col(col) == F.col("_pk"), "left")
-        frames.append(joined.agg(F.count(F.lit(1)).alias("checked_rows"),
-                                 F.count_if(F.col("_hit").isNull()).alias("orphan_rows"))
-                      .select(F.lit(child).alias("child_table"), F.lit(col).alias("column"),
-                              F.lit(parent).alias("parent_table"), "checked_rows", "orphan_rows"))
-    return _union(frames)
+    spark = next(iter(tables.values())).sparkSession
+    # A zero for each reference keeps those without any value in the report.
+    counted = spark.createDataFrame([(*r, None, 0) for r in references],
+                                    "child_table string, column string, parent_table string, key bigint, n bigint")
+    for child in dict.fromkeys(r[0] for r in references):
+        parent_of = {col: parent for name, col, parent in references if name == child}
+        keys = distinct_lines(tables[child]).unpivot([], list(parent_of), "column", "key")
+        parent = F.create_map(*[F.lit(x) for pair in parent_of.items() for x in pair])[F.col("column")]
+        counted = counted.unionByName(
+            keys.where(F.col("key").isNotNull()).groupBy("column", "key").agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(child).alias("child_table"), "column", parent.alias("parent_table"), "key", "n"))
+    known = _union([tables[p].select(F.lit(p).alias("parent_table"), F.col(tables[p].columns[0]).alias("key"))
+                    for p in dict.fromkeys(r[2] for r in references)]).distinct().withColumn("_hit", F.lit(True))
+    return (counted.join(known, ["parent_table", "key"], "left").groupBy("child_table", "column", "parent_table")
+            .agg(F.sum("n").alias("checked_rows"),
+                 F.sum(F.when(F.col("_hit").isNull(), F.col("n")).otherwise(0)).alias("orphan_rows")))
 
 
 def duplicate_key_report(tables: Mapping[str, DataFrame], order: str = "line_no") -> DataFrame:

@@ -94,10 +94,18 @@ def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 
 
-def lookup(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Left-join selected attributes of ``dim`` (unique on ``on``) onto ``facts``."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return facts.join(dim.select(*keys, *cols), keys, "left")
+def lookup(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
+           row_key: str = "line_no") -> DataFrame:
+    """Left-join ``dim``, which has one row per key, onto ``facts``; keys are whole numbers.
+
+    Rows whose key is NULL find nothing; they are dealt by ``row_key``, so they
+    never meet in one task. Adaptive execution splits a key shared by many rows
+    as long as ``dim`` is scanned, not grouped, right before the join.
+    """
+    found = dim.withColumnRenamed(dim_key or key, "_found")
+    dealt = facts.withColumn("_dealt", F.coalesce(F.col(key), F.xxhash64(row_key)))
+    match = (F.col("_dealt") == F.col("_found")) & F.col(key).isNotNull()
+    return dealt.join(found, match, "left").drop("_dealt", "_found")
 
 
 def new_rows(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str],
@@ -115,19 +123,11 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str],
     return batch.join(ex, cond, "left_anti")
 
 
-def mark_parent(df: DataFrame, fk: str, parent_keys: DataFrame, pk: str,
-                flag: str = "_has_parent") -> DataFrame:
-    """Add ``flag``: true when ``fk`` matches a parent key, false otherwise.
-
-    One left join to the distinct parent keys. Spark broadcasts the key side
-    when its size is known to be small and shuffles both sides otherwise;
-    adaptive execution splits a skewed ``fk`` value (one busy doctor) across
-    tasks.
-    """
-    keys = parent_keys.select(F.col(pk).alias(f"_pk_{flag}")).distinct().withColumn(f"_hit_{flag}", F.lit(True))
-    joined = df.join(keys, F.col(fk) == F.col(f"_pk_{flag}"), "left")
-    return (joined.withColumn(flag, F.coalesce(F.col(f"_hit_{flag}"), F.lit(False)))
-                  .drop(f"_pk_{flag}", f"_hit_{flag}"))
+def mark_parent(df: DataFrame, fk: str, parents: DataFrame, pk: str,
+                flag: str = "_has_parent", row_key: str = "line_no") -> DataFrame:
+    """Add ``flag``: true when ``fk`` is a key of ``parents`` (one row per key), false otherwise."""
+    keys = parents.select(pk, F.lit(True).alias(flag))
+    return lookup(df, keys, fk, pk, row_key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def split_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardflow.functions.hashing import draw
-from wardflow.operators.numbering import dense_index, ordered_index
+from wardflow.operators.numbering import BUCKETS, dense_index, ordered_index
+from wardflow.operators.relational import mark_parent
 
 REPAIRS = "_repairs"
 
@@ -38,7 +39,7 @@ def _parent_pool(parents: DataFrame, pk: str, buckets: int) -> tuple[DataFrame,
 
 def remap_orphans(df: DataFrame, fk: str, parents: DataFrame, pk: str | None = None,
                   seed: int = 42, tag: str | None = None, row_keys: Sequence[str] = ("line_no",),
-                  include_null: bool = False, buckets: int = 64,
+                  include_null: bool = False, buckets: int = BUCKETS,
                   repairs_col: str = REPAIRS) -> DataFrame:
     """Replace a key with no parent by a parent key drawn uniformly."""
     return remap_many(df, [(fk, parents, pk or fk, tag or f"remap:{fk}", include_null)], seed=seed,
@@ -46,12 +47,12 @@ def remap_orphans(df: DataFrame, fk: str, parents: DataFrame, pk: str | None = N
 
 
 def remap_many(df: DataFrame, specs: Sequence[tuple], seed: int = 42,
-               row_keys: Sequence[str] = ("line_no",), buckets: int = 64,
+               row_keys: Sequence[str] = ("line_no",), buckets: int = BUCKETS,
                repairs_col: str = REPAIRS) -> DataFrame:
     """Replace keys with no parent by parent keys drawn uniformly, for several keys.
 
     ``specs`` holds (fk, parents, pk, tag, include_null) per key. Each key is
-    first checked with a left join to its distinct parent keys. Rows with no
+    first looked up among its parents, which have one row per key. Rows with no
     orphan key pass through; only rows with at least one orphan (a small
     share) go on to the draw joins. There the parent keys are numbered
     0..n-1 (``dense_index``) and an orphan takes number ``pmod(draw, n)``;
@@ -62,11 +63,9 @@ def remap_many(df: DataFrame, specs: Sequence[tuple], seed: int = 42,
     df = with_repairs(df, repairs_col)
     flags = []
     for i, (fk, parents, pk, tag, include_null) in enumerate(specs):
-        keys = (parents.select(F.col(pk).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull())
-                .distinct().withColumn(f"_hit{i}", F.lit(True)))
-        df = df.join(keys, F.col(fk) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
-        orphan = F.col(f"_hit{i}").isNull() & (F.lit(True) if include_null else F.col(fk).isNotNull())
-        df = df.withColumn(f"_orphan{i}", orphan).drop(f"_hit{i}")
+        df = mark_parent(df, fk, parents, pk, "_known", row_keys[0])
+        orphan = ~F.col("_known") & (F.lit(True) if include_null else F.col(fk).isNotNull())
+        df = df.withColumn(f"_orphan{i}", orphan).drop("_known")
         flags.append(f"_orphan{i}")
     any_orphan = F.greatest(*[F.col(f) for f in flags]) if len(flags) > 1 else F.col(flags[0])
     keep = df.where(~any_orphan).drop(*flags)
@@ -88,17 +87,15 @@ def remap_many(df: DataFrame, specs: Sequence[tuple], seed: int = 42,
 
 
 def nullify_orphans(df: DataFrame, fk: str, parents: DataFrame, pk: str | None = None,
-                    repairs_col: str = REPAIRS) -> DataFrame:
-    """Set a non-NULL key with no parent to NULL."""
-    pk = pk or fk
+                    row_key: str = "line_no", repairs_col: str = REPAIRS) -> DataFrame:
+    """Set a non-NULL key with no parent to NULL; ``parents`` has one row per key."""
     df = with_repairs(df, repairs_col)
-    keys = parents.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    marked = df.join(keys.withColumn("_hit", F.lit(True)), F.col(fk) == F.col("_pk"), "left").drop("_pk")
-    orphan = F.col(fk).isNotNull() & F.col("_hit").isNull()
+    marked = mark_parent(df, fk, parents, pk or fk, "_known", row_key)
+    orphan = F.col(fk).isNotNull() & ~F.col("_known")
     return (marked.withColumn(repairs_col, F.when(orphan, F.array_append(F.col(repairs_col), F.lit(fk)))
                               .otherwise(F.col(repairs_col)))
                   .withColumn(fk, F.when(orphan, F.lit(None).cast(df.schema[fk].dataType)).otherwise(F.col(fk)))
-                  .drop("_hit"))
+                  .drop("_known"))
 
 
 def impute_number(df: DataFrame, col: str, valid: Column, lo: int, hi: int, seed: int = 42,
@@ -133,7 +130,7 @@ def impute_category(df: DataFrame, col: str, values: Sequence[str], seed: int =
 
 
 def rekey_collisions(df: DataFrame, key: str, existing: DataFrame | None, order: str = "line_no",
-                     repairs_col: str = REPAIRS, buckets: int = 64) -> DataFrame:
+                     repairs_col: str = REPAIRS, buckets: int = BUCKETS) -> DataFrame:
     """Give rows whose key is already stored fresh keys above every key in use.
 
     New keys start at max(stored maximum, batch maximum) + 1 and follow
@@ -208,7 +205,7 @@ def suffix_duplicates(df: DataFrame, parent: str, name: str, existing: DataFrame
 
 def fill_from_parent(df: DataFrame, col: str, parents: DataFrame, pk: str | None = None,
                      seed: int = 42, tag: str | None = None, row_keys: Sequence[str] = ("line_no",),
-                     only_null: bool = False, buckets: int = 64) -> DataFrame:
+                     only_null: bool = False, buckets: int = BUCKETS) -> DataFrame:
     """Overwrite ``col`` (or only its NULLs) with parent keys drawn with replacement."""
     pk = pk or col
     tag = tag or f"fill:{col}"

@@ -174,3 +174,57 @@ def approx_cost_quantiles_by_diagnosis(records: DataFrame, accuracy: int = 10000
             .select("diagnosis", "n", F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
                     F.col("_q")[1].cast("decimal(10,2)").alias("p90"))
             .orderBy("diagnosis"))
+
+
+def free_appointment_slots(appointments: DataFrame, opens: int = 8, closes: int = 18, minutes: int = 15) -> DataFrame:
+    """Free and double-booked slots on each day a doctor has bookings, and the first free one.
+
+    An appointment takes the slot its time lies in; those outside opening
+    hours (full hours ``opens`` to ``closes``) are ignored.
+    """
+    slots = (closes - opens) * 60 // minutes
+    since_opening = (F.hour("appointment_date") - opens) * 60 + F.minute("appointment_date")
+    taken = (appointments.select("doctor_id", F.to_date("appointment_date").alias("day"),
+                                 F.floor(since_opening / minutes).cast("int").alias("slot"))
+             .where(F.col("slot").between(0, slots - 1))
+             .groupBy("doctor_id", "day", "slot").agg(F.count(F.lit(1)).alias("bookings")))
+    days = taken.groupBy("doctor_id", "day").agg(
+        F.count(F.lit(1)).cast("int").alias("booked_slots"),
+        F.count_if(F.col("bookings") > 1).cast("int").alias("double_booked_slots"), F.collect_set("slot").alias("taken"))
+    first = F.array_min(F.array_except(F.sequence(F.lit(0), F.lit(slots - 1)), "taken"))
+    return days.select("doctor_id", "day", "booked_slots", "double_booked_slots",
+                       (F.lit(slots) - F.col("booked_slots")).alias("free_slots"),
+                       (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=first * minutes + opens * 60))
+                       .alias("first_free"))
+
+
+def patient_flow(records: DataFrame, departments: DataFrame) -> DataFrame:
+    """Moves between departments from each treatment record of a patient to the next one."""
+    order = Window.partitionBy("patient_id").orderBy("record_date", "record_id")
+    named = records.join(departments.select("department_id", "department_name"), "department_id")
+    moves = named.select("patient_id", F.col("department_name").alias("from_department"),
+                         F.lead("department_name").over(order).alias("to_department"),
+                         F.date_diff(F.lead("record_date").over(order), "record_date").alias("days"))
+    return (moves.where(F.col("to_department").isNotNull()).groupBy("from_department", "to_department")
+            .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("patient_id").alias("patients"),
+                 F.avg("days").alias("avg_days")))
+
+
+def forecast_daily_visits(visits: DataFrame, year: int, weeks: int = 4) -> DataFrame:
+    """Expected visits on each day of ``year``, beside the visits it had.
+
+    The forecast is the mean over the same weekday in the ``weeks`` weeks before
+    and after the day 52 weeks earlier, as far as these lie before ``year``.
+    Days without visits count 0.
+    """
+    daily = visits.where(F.col("visit_date").isNotNull()).groupBy(F.col("visit_date").alias("seen")).agg(
+        F.count(F.lit(1)).alias("visits"))
+    start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    days = visits.sparkSession.range(1).select(
+        F.explode(F.sequence(start, F.make_date(F.lit(year), F.lit(12), F.lit(31)))).alias("visit_date"))
+    learned = days.select("visit_date", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))).alias("week")).select(
+        "visit_date", F.date_add("visit_date", F.col("week") * 7 - 364).alias("seen")).where(F.col("seen") < start)
+    forecast = learned.join(daily, "seen", "left").groupBy("visit_date").agg(
+        F.avg(F.coalesce("visits", F.lit(0))).alias("forecast"))
+    return (forecast.join(daily.withColumnRenamed("seen", "visit_date"), "visit_date", "left")
+            .select("visit_date", "forecast", F.coalesce("visits", F.lit(0)).alias("actual")).orderBy("visit_date"))
