@@ -210,15 +210,8 @@ def _in_tasks(rows: DataFrame, run, schema: str) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
 
 
-def link_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Class and number of links of each row of ``documents`` (doc_id long, text).
-
-    Two rows are linked if their texts are equal or their similarity is 0.8 or
-    more. Returns doc_id, class_id (the smallest doc_id that links lead to),
-    n_links, and is_first, which marks one row content of each class. A null
-    text is empty; texts without a word are linked only to equal ones;
-    repeated rows are linked to each other; other columns are ignored.
-    """
+def _classify_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id and text key, and for each key its class, its links and whether it has the class's first id."""
     stage = Stager(documents.sparkSession)
     rows = stage(documents.select(F.col("doc_id").cast("long"), text_key().alias("key"), text_of().alias("text"))
                  .mapInArrow(_signatures, "doc_id long, key binary, signature binary"), "signatures")
@@ -246,15 +239,32 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     found = stage(classed.join(firsts, "root").select(
         "key", F.col("first.first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         (F.col("first.key") == F.col("key")).alias("has_first")), "classes")
-    return rows.select("doc_id", "key").join(found, "key").select(
-        "doc_id", "class_id", "n_links", (F.col("has_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("is_first"), "key")
+    return rows.select("doc_id", "key"), found
+
+
+def link_near_duplicates(documents: DataFrame) -> DataFrame:
+    """Class and number of links of each row of ``documents`` (doc_id long, text).
+
+    Two rows are linked if their texts are equal or their similarity is 0.8 or
+    more. Returns doc_id, class_id (the smallest doc_id that links lead to) and
+    n_links. A null text is empty; texts without a word are linked only to
+    equal ones; repeated rows are linked to each other; other columns are
+    ignored.
+    """
+    rows, found = _classify_texts(documents)
+    return rows.join(found, "key").select("doc_id", "class_id", "n_links")
+
+
+def _row_name(key: Column, doc_id: str) -> Column:
+    """Text key and id in one value that is never null."""
+    return F.concat(key, F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit("")).cast("binary"))
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each class of near duplicates; all columns stay."""
-    firsts = link_near_duplicates(documents).where("is_first").select(F.col("key").alias("_key"), F.col("doc_id").alias("_id")).distinct()
-    columns = documents.columns
-    keyed = documents.withColumn("_own", text_key())
-    kept = keyed.join(firsts, (F.col("_own") == F.col("_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
-    again = Window.partitionBy("_key", "_id").orderBy(F.lit(1))  # only rows repeated whole share both
-    return kept.withColumn("_n", F.row_number().over(again)).where("_n = 1").select(*columns)
+    """``documents`` with one row of each class of near duplicates, that of the smallest doc_id; all columns stay."""
+    _, found = _classify_texts(documents)
+    # Copies of a text differ in their ids, so a text that fills a third of the table is dealt over all tasks.
+    firsts = found.where("has_first").select(_row_name(F.col("key"), "class_id").alias("_row_name"))
+    kept = documents.withColumn("_row_name", _row_name(text_key(), "doc_id")).join(firsts, "_row_name")
+    again = Window.partitionBy("_row_name").orderBy(F.lit(1))  # rows that repeat both id and text
+    return kept.withColumn("_row_n", F.row_number().over(again)).where("_row_n = 1").select(*documents.columns)
