@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame, stage: Stager) -> DataFrame:
     """
     def hang(pairs: DataFrame, larger: bool) -> DataFrame:
         # pairs: node, near. Everything near a node moves to the least of it.
-        least = pairs.groupBy("node").agg(F.min("near").alias("near_least")).select(
-            F.col("node").alias("_node"), F.least("node", "near_least").alias("least"))
+        # Written first: adaptive execution splits a node with very many links only if the join reads both sides from shuffles.
+        least = stage(pairs.groupBy("node").agg(F.min("near").alias("near_least")).select(
+            F.col("node").alias("_node"), F.least("node", "near_least").alias("least")), "least")
         moved = pairs.join(least, pairs["node"] == least["_node"])
         if larger:
             return moved.where(F.col("near") > F.col("node")).select(F.col("near").alias("node"), F.col("least").alias("near"))
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame, stage: Stager) -> DataFrame:
     last = None
     while True:
         both = ordered.select(F.explode(F.array(F.struct("node", "near"), F.struct(F.col("near").alias("node"), F.col("node").alias("near")))).alias("p")).select("p.*")
-        up = hang(both, larger=True).distinct()
+        up = stage(hang(both, larger=True).distinct(), "larger")
         ordered = stage(hang(up, larger=False).where(F.col("node") != F.col("near")).distinct(), "links")
         state = tuple(ordered.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).head())
         if state == last:
