@@ -50,7 +50,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return lm_scores.score_documents(_documents(spark, folder))
+    return lm_scores.score_documents(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

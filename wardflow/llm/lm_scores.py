@@ -1,187 +1,311 @@
 """Score documents with a small masked language model trained on the corpus.
 
-The model predicts each byte of a text from the two bytes on either side of
-it, so a text's score is its pseudo-likelihood: the sum of every byte's log
-probability given all that surrounds it. The network is one hidden layer
-between the window and a softmax over the 256 bytes.
-
-Windows of five bytes repeat all over a corpus. Spark counts them over all
-documents, and the network trains on the distinct windows weighted by their
-counts: each task improves the current weights on its part of the windows, and
-the results are averaged, a few times over. When scoring, a task runs the
-network once for each distinct window of its texts.
+The model predicts each token of a text from the four tokens on either side of
+it, so a text's score is its pseudo-likelihood: the sum of every token's log
+probability given those around it. Embeddings of the surrounding tokens,
+weighed by their place, make one hidden layer. It predicts first the class of
+the token and then the token within its class, two exact softmaxes whose
+product is a probability over the whole vocabulary. Classes hold tokens of
+similar frequency, so that frequent tokens are in small ones.
+
+Texts are split into tokens once. Spark counts the tokens of all documents,
+which gives the classes and the probabilities to start from. Then every
+document is trained on: in each round tasks improve the current weights on
+their share of the documents, and the results are averaged.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
-from wardflow.llm.text import text_of
+from wardflow.llm.text import load_tokenizer, text_of, tokenizer_json
+from wardflow.llm.token_counts import pre_tokens
 from wardflow.operators.staging import Stager
 
-SIDE, HIDDEN = 2, 48
-WIDTH = 2 * SIDE + 1
-#: Bytes of text that a task looks at together.
-BLOCK_BYTES = 4_000_000
-ROUNDS, PART_WINDOWS, BATCH, RATE = 5, 400_000, 1024, 0.004
-#: Weights that travel in one row.
-SLICE = 4096
-SHAPES = {"context": (2 * SIDE * 256, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, 256), "out_bias": (256,)}
-
-
-def windows_of(texts: list[bytes]) -> np.ndarray:
-    """The window around each byte of each text, packed into an integer; beyond a text lie zeros."""
-    gap = bytes(SIDE)
-    data = np.frombuffer(gap + b"".join(t + gap for t in texts), np.uint8).astype(np.int64)
-    n = len(data) - 2 * SIDE
-    packed = np.zeros(max(n, 0), np.int64)
-    for k in range(WIDTH):
-        packed |= data[k:k + n] << (8 * k)
-    inside = np.ones(len(packed), bool)
-    ends = np.cumsum([len(t) + SIDE for t in texts])
-    for k in range(1, SIDE + 1):  # windows around the gaps
-        at = ends - k
-        inside[at[at < len(inside)]] = False
-    return packed[inside]
-
-
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids and texts (as bytes) of about BLOCK_BYTES; one longer text makes a block."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids.append(doc_id)
-            texts.append(text.encode())
-            size += len(texts[-1])
-            if size >= BLOCK_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
-def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in blocks_of(batches):
-        found, counts = np.unique(windows_of(texts), return_counts=True)
-        yield from pa.table({"window": found, "n": counts}).to_batches(50_000)
-
-
-class WindowNetwork:
-    def __init__(self, weights: dict[str, np.ndarray] | None = None):
-        if weights is None:
-            rng = np.random.default_rng(11)
-            weights = {k: rng.normal(0, 0.1, s).astype(np.float32) if len(s) > 1 else np.zeros(s, np.float32) for k, s in SHAPES.items()}
-        self.weights = weights
-
-    def _run(self, packed: np.ndarray):
-        sides = [k for k in range(WIDTH) if k != SIDE]
-        rows = np.stack([((packed >> (8 * k)) & 255) + 256 * i for i, k in enumerate(sides)], axis=1)
-        hidden = np.tanh(self.weights["context"][rows].sum(axis=1) + self.weights["bias"])
-        logits = hidden @ self.weights["out"] + self.weights["out_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return rows, hidden, logits, (packed >> (8 * SIDE)) & 255
-
-    def log_probabilities(self, packed: np.ndarray) -> np.ndarray:
-        """Of each window's middle byte, given the others."""
-        out = np.empty(len(packed), np.float32)
-        for at in range(0, len(packed), 8192):
-            _, _, logs, target = self._run(packed[at:at + 8192])
-            out[at:at + 8192] = logs[np.arange(len(target)), target]
+SIDE, HIDDEN = 4, 32
+#: A class ends at this share of all tokens, or at this many different ones.
+CLASS_SHARE, CLASS_TOKENS = 1 / 48, 2048
+ROUNDS, PART_TOKENS, RATE = 4, 8_000_000, 0.1
+#: Tokens that a step of training and of scoring looks at.
+STEP_TOKENS, SCORE_TOKENS = 8192, 32_768
+#: A small corpus is gone over again until about this many tokens were seen, ten times at most.
+LEAST_TOKENS = 4_000_000
+#: Rows of weights that travel together.
+SLICE = 512
+KNOWN_PIECES = 600_000
+TOKENS = "doc_id long, n_bytes long, ids binary"
+
+
+@functools.lru_cache(maxsize=1)
+def _pieces(content: str):
+    """The tokenizer, its special tokens' pattern, and the ids of pre-tokens, remembered for each worker."""
+    tokenizer = load_tokenizer(content)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, regex.compile("|".join(map(regex.escape, special)) or r"(?!)"), {}
+
+
+def _tokenize(content: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, special, known = _pieces(content)
+        pack = lambda encoding: np.array(encoding.ids, "<u4").astype(id_type(tokenizer.get_vocab_size())).tobytes()
+        for batch in batches:
+            sizes, ids = [], []
+            for text in batch.column(1).to_pylist():
+                sizes.append(len(text.encode()))
+                if special.search(text):
+                    ids.append(pack(tokenizer.encode(text, add_special_tokens=False)))
+                    continue
+                found = pre_tokens(text, tokenizer)
+                if len(known) >= KNOWN_PIECES:
+                    known.clear()
+                new = list({p for p in found if p not in known})
+                known.update(zip(new, map(pack, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                ids.append(b"".join(map(known.__getitem__, found)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_bytes", "ids"])
+    return run
+
+
+def id_type(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
+def tokenize(documents: DataFrame, content: str) -> DataFrame:
+    """doc_id, n_bytes and the token ids of each row, as little-endian integers."""
+    return documents.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(_tokenize(content), TOKENS)
+
+
+def _count(vocabulary: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(vocabulary, "i8")
+        for batch in batches:
+            for ids in batch.column(0):
+                counts += np.bincount(np.frombuffer(ids.as_py(), id_type(vocabulary)), minlength=vocabulary)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
+    return run
+
+
+def _softmax(logits: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of the wanted column of each row; exponentials (in place of ``logits``) and their sums."""
+    logits -= logits.max(axis=1, keepdims=True)
+    found = logits[np.arange(len(wanted)), wanted]
+    np.exp(logits, out=logits)
+    sums = logits @ np.ones(logits.shape[1], np.float32)
+    return found - np.log(sums), logits, sums
+
+
+def _slopes(powers: np.ndarray, sums: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    powers *= (1 / sums)[:, None]
+    powers[np.arange(len(wanted)), wanted] -= 1
+    return powers
+
+
+class TokenNetwork:
+    """Weights are rows of one table: tokens around (and the end of a text), places, classes, tokens predicted.
+
+    The last hidden number is always 1, which makes the last column of the
+    predicted rows a bias. Tokens are numbered by falling frequency.
+    """
+
+    def __init__(self, content: str, counts: np.ndarray):
+        self.content, n = content, len(counts)
+        order = np.argsort(-counts, kind="stable")
+        self.rank = np.empty(n, "i4")
+        self.rank[order] = np.arange(n)
+        share = (counts[order] + 0.1) / (counts.sum() + 0.1 * n)
+        starts, held = [0], 0.0
+        for at, part in enumerate(share.tolist()):
+            if at > starts[-1] and (held + part > CLASS_SHARE or at - starts[-1] >= CLASS_TOKENS):
+                starts.append(at)
+                held = 0.0
+            held += part
+        self.starts = np.array([*starts, n])
+        # The end of a text is in no class; it is never predicted.
+        self.class_of = np.append(np.repeat(np.arange(len(starts)), np.diff(self.starts)), len(starts)).astype("<u2")
+        self.at = np.cumsum([0, n + 1, 2 * SIDE, len(starts), n])
+        rng = np.random.default_rng(11)
+        self.table = np.zeros((self.at[-1], HIDDEN), np.float32)
+        self.table[:n + 1] = rng.normal(0, 0.1, (n + 1, HIDDEN))
+        self.table[self.at[1]:self.at[2]] = rng.normal(0, 1, (2 * SIDE, HIDDEN))
+        of_class = np.add.reduceat(share, starts)
+        self.table[self.at[2]:self.at[3], -1] = np.log(of_class)
+        self.table[self.at[3]:, -1] = np.log(share / of_class[self.class_of[:-1]])
+        self.slopes = np.zeros(len(self.table), np.float32)  # mean squares so far, which slow the steps
+
+    def joined(self, texts: list[bytes]) -> np.ndarray:
+        """The tokens of all texts by rank, with SIDE ends before, between and after them."""
+        n = len(self.rank)
+        gap = np.full(SIDE, n, "i4")
+        return np.concatenate([gap, *(x for t in texts for x in (self.rank[np.frombuffer(t, id_type(n))], gap))])
+
+    def _parts(self) -> list[np.ndarray]:
+        return [self.table[a:b] for a, b in zip(self.at, self.at[1:])]
+
+    def _step(self, first: int, slope: np.ndarray, rate: float, rows: np.ndarray | None = None) -> None:
+        rows = slice(first, first + len(slope)) if rows is None else rows
+        self.slopes[rows] += np.einsum("ij,ij->i", slope, slope) / HIDDEN
+        self.table[rows] -= rate * slope / np.sqrt(self.slopes[rows] + 1e-8)[:, None]
+
+    def run(self, ids: np.ndarray, rate: float = 0.0) -> np.ndarray:
+        """Log probability of each of ``ids`` but the SIDE outer ones on both sides; with a rate, also one step of training."""
+        around, places, classes, tokens = self._parts()
+        n = len(ids) - 2 * SIDE
+        target = ids[SIDE:SIDE + n]
+        shifts = [k for k in range(2 * SIDE + 1) if k != SIDE]
+        near = around[ids]
+        hidden = np.zeros((n, HIDDEN), np.float32)
+        for k, weight in zip(shifts, places):
+            hidden += near[k:k + n] * weight
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
+        # In the order of their classes, each class is a range; ends of texts come last and are left out.
+        kinds = self.class_of[target]
+        order = np.argsort(kinds, kind="stable")
+        ends = np.cumsum(np.bincount(kinds, minlength=len(classes) + 1))[:-1]
+        order = order[:ends[-1]]
+        kinds, wanted, hidden = kinds[order], target[order], hidden[order]
+        found, powers, sums = _softmax(hidden @ classes.T, kinds)
+        if rate:
+            wrong = _slopes(powers, sums, kinds)
+            back = wrong @ classes
+            self._step(self.at[2], wrong.T @ hidden, rate)
+        for kind, (a, b) in enumerate(zip([0, *ends.tolist()], ends.tolist())):
+            low, high = self.starts[kind:kind + 2]
+            if a == b or high - low == 1:
+                continue
+            at = wanted[a:b] - low
+            logs, powers, sums = _softmax(hidden[a:b] @ tokens[low:high].T, at)
+            found[a:b] += logs
+            if rate:
+                wrong = _slopes(powers, sums, at)
+                back[a:b] += wrong @ tokens[low:high]
+                self._step(self.at[3] + low, wrong.T @ hidden[a:b], rate)
+        out = np.zeros(n, np.float32)
+        out[order] = found
+        if rate and len(order):
+            slope = np.zeros((n, HIDDEN), np.float32)
+            slope[order] = back * (1 - hidden**2)
+            spread = np.zeros_like(near)
+            for k, weight in zip(shifts, places):
+                spread[k:k + n] += slope * weight
+            of_places = np.stack([np.einsum("ij,ij->j", slope, near[k:k + n]) for k in shifts])
+            by_token = np.argsort(ids, kind="stable")
+            rows, starts = np.unique(ids[by_token], return_index=True)
+            self._step(0, np.add.reduceat(spread[by_token], starts), rate, rows)
+            self._step(self.at[1], of_places, rate)
         return out
 
-    def train(self, packed: np.ndarray, counts: np.ndarray, seed: int, rate: float) -> None:
-        """One pass of Adam over the windows in random order, each weighing as much as it occurs."""
-        first = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        second = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        order, mean = np.random.default_rng(seed).permutation(len(packed)), counts.mean()
-        for step, at in enumerate(range(0, len(order), BATCH), start=1):
-            part = order[at:at + BATCH]
-            rows, hidden, logs, target = self._run(packed[part])
-            weight = (counts[part] / max(mean * len(part), counts[part].sum())).astype(np.float32)
-            wrong = np.exp(logs)
-            wrong[np.arange(len(part)), target] -= 1
-            wrong *= weight[:, None]
-            back = (wrong @ self.weights["out"].T) * (1 - hidden**2)
-            context = np.zeros_like(self.weights["context"])
-            np.add.at(context, rows.ravel(), np.repeat(back, rows.shape[1], axis=0))
-            slopes = {"context": context, "bias": back.sum(0), "out": hidden.T @ wrong, "out_bias": wrong.sum(0)}
-            for k, slope in slopes.items():
-                first[k] = 0.9 * first[k] + 0.1 * slope
-                second[k] = 0.99 * second[k] + 0.01 * slope**2
-                self.weights[k] = self.weights[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-
-
-def _train_part(weights: dict[str, np.ndarray], turn: int):
+    def train(self, ids: np.ndarray, passes: int, seed: int, rate: float) -> None:
+        step, rng = int(np.clip(len(ids) // 200, 256, STEP_TOKENS)), np.random.default_rng(seed)
+        for _ in range(passes):
+            for at in rng.permutation(np.arange(0, len(ids) - 2 * SIDE, step)):
+                self.run(ids[at:at + step + 2 * SIDE], rate)
+
+    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.float32), *(self.run(ids[at:at + SCORE_TOKENS + 2 * SIDE]) for at in range(0, len(ids) - 2 * SIDE, SCORE_TOKENS))])
+
+    def seen(self, ids: np.ndarray) -> np.ndarray:
+        """How often ``ids`` give each row of weights a slope."""
+        n = np.bincount(ids, minlength=len(self.rank) + 1)
+        of_class = np.add.reduceat(n[:-1], self.starts[:-1])
+        return np.concatenate([n, np.full(2 * SIDE, len(ids)), np.full(len(of_class), len(ids)), of_class[self.class_of[:-1]]])
+
+
+def _train_part(network: TokenNetwork, passes: int, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if sum(len(w) for w, _ in parts):
-            packed, counts = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(packed)
-            network = WindowNetwork(dict(weights))
-            network.train(packed[order], counts[order], turn, RATE / (1 + turn))
-            flat = np.concatenate([network.weights[k].ravel() for k in SHAPES])
-            pieces = [flat[at:at + SLICE].astype("<f4").tobytes() for at in range(0, len(flat), SLICE)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces), pa.array([float(counts.sum())] * len(pieces))], ["slice", "weights", "n"])
+        texts = [t for b in batches for t in b.column(0).to_pylist()]
+        if any(texts):
+            ids = network.joined(texts)
+            network.train(ids, passes, turn, RATE)
+            rows = np.column_stack([network.table, network.slopes, network.seen(ids)]).astype("<f4")
+            pieces = {at // SLICE: rows[at:at + SLICE].tobytes() for at in range(0, len(rows), SLICE) if rows[at:at + SLICE, -1].any()}
+            yield pa.RecordBatch.from_arrays([pa.array(pieces.keys(), pa.int32()), pa.array(pieces.values(), pa.binary())], ["slice", "rows"])
     return run
 
 
 def _average(table: pa.Table) -> pa.Table:
-    """Mean of one slice of the weights over all parts, each counting as much as its windows occur."""
-    total, n = 0.0, 0.0
-    for values, part in zip(table.column("weights"), table.column("n").to_pylist()):
-        total, n = total + part * np.frombuffer(values.as_py(), "<f4").astype("f8"), n + part
-    return pa.table({"slice": table.column("slice")[:1], "weights": pa.array([(total / n).astype("<f4").tobytes()])})
-
-
-def train_network(documents: DataFrame) -> WindowNetwork:
-    """Trains on the windows of all texts. Only weights come to the driver, about 60,000 numbers a round."""
-    stage = Stager(documents.sparkSession)
-    windows = stage(documents.select(F.lit(0).alias("id"), text_of().alias("text")).mapInArrow(_count_windows, "window long, n long")
-                    .groupBy("window").agg(F.sum("n").alias("n")), "windows")
-    parts = max(1, -(-windows.count() // PART_WINDOWS))
-    dealt = stage(windows.repartition(parts, F.xxhash64("window")), "dealt")
-    network = WindowNetwork()
-    for turn in range(ROUNDS):
-        # Dealt again each round, so that a part's windows differ from the last one's.
-        trained = dealt.repartition(parts, F.xxhash64("window", F.lit(turn))).mapInArrow(_train_part(network.weights, turn), "slice int, weights binary, n double")
-        mean = trained.groupBy("slice").applyInArrow(_average, "slice int, weights binary").collect()
-        if mean:
-            flat, at = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(mean)), "<f4").copy(), 0
-            for k, shape in SHAPES.items():
-                size = int(np.prod(shape))
-                network.weights[k] = flat[at:at + size].reshape(shape)
-                at += size
+    """Mean of a slice's rows over all parts, each counting as much as it was trained there."""
+    total = 0.0
+    for part in table.column("rows"):
+        rows = np.frombuffer(part.as_py(), "<f4").reshape(-1, HIDDEN + 2).astype("f8")
+        total = total + np.column_stack([rows[:, :-1] * rows[:, -1:], rows[:, -1]])
+    total[:, :-1] /= np.maximum(total[:, -1:], 1)
+    return pa.table({"slice": table.column("slice")[:1], "rows": pa.array([total.astype("<f4").tobytes()])})
+
+
+def _train(tokens: DataFrame, content: str) -> TokenNetwork:
+    """Trains on all of ``tokens``, a stored table. Only token counts and weights come to the driver, about 14 MB a round."""
+    vocabulary = load_tokenizer(content).get_vocab_size()
+    counts = np.zeros(vocabulary, "i8")
+    for token, n in tokens.select("ids").mapInArrow(_count(vocabulary), "token long, n long").groupBy("token").agg(F.sum("n")).collect():
+        counts[token] = n
+    network, total = TokenNetwork(content, counts), int(counts.sum())
+    parts = max(1, -(-total // PART_TOKENS))
+    rounds = min(ROUNDS, parts)
+    passes = min(10, max(1, LEAST_TOKENS // max(total, 1)))
+    # Dealt by row, so that copies of one text spread and each part is a fair sample.
+    dealt = tokens.select("ids", F.xxhash64(F.monotonically_increasing_id()).alias("deal"))
+    for turn in range(rounds):
+        mine = dealt.where(F.pmod("deal", F.lit(rounds)) == turn).repartition(-(-parts // rounds), F.xxhash64("deal"))
+        trained = mine.select("ids").mapInArrow(_train_part(network, passes, turn), "slice int, rows binary")
+        for at, rows in trained.groupBy("slice").applyInArrow(_average, "slice int, rows binary").collect():
+            rows = np.frombuffer(bytes(rows), "<f4").reshape(-1, HIDDEN + 2)
+            known = np.flatnonzero(rows[:, -1])
+            network.table[at * SLICE + known], network.slopes[at * SLICE + known] = rows[known, :HIDDEN], rows[known, HIDDEN]
     return network
 
 
-def _score(weights: dict[str, np.ndarray]):
+def train_network(documents: DataFrame, tokenizer_path: str) -> TokenNetwork:
+    """A network over the tokens of the byte-level BPE file at ``tokenizer_path``, trained on all texts."""
+    content = tokenizer_json(tokenizer_path)
+    return _train(Stager(documents.sparkSession)(tokenize(documents, content), "tokens"), content)
+
+
+def _score(network: TokenNetwork):
+    def flush(rows: list[tuple]) -> pa.RecordBatch:
+        doc_ids, sizes, texts = zip(*rows)
+        ids = network.joined(texts)
+        sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(ids), dtype="f8")])
+        lengths = np.array([len(t) for t in texts]) // np.dtype(id_type(len(network.rank))).itemsize
+        ends = np.cumsum(lengths + SIDE) - SIDE
+        total, sizes = sums[ends] - sums[ends - lengths], np.array(sizes)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(sizes), pa.array(total), pa.array(total / np.maximum(sizes, 1), mask=sizes == 0)],
+            ["doc_id", "n_bytes", "log_likelihood", "mean_log_likelihood"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(weights)
-        for ids, texts in blocks_of(batches):
-            found, at = np.unique(windows_of(texts), return_inverse=True)
-            sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(found).astype(np.float64)[at])])
-            sizes = np.array([len(t) for t in texts])
-            ends = np.cumsum(sizes)
-            total = sums[ends] - sums[ends - sizes]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(total), pa.array(np.divide(total, sizes, where=sizes > 0, out=np.zeros(len(sizes))), mask=sizes == 0)],
-                ["doc_id", "n_bytes", "log_likelihood", "mean_log_likelihood"])
+        rows, held = [], 0
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                rows.append(row)
+                held += len(row[2])
+                if held >= 4_000_000:
+                    yield flush(rows)
+                    rows, held = [], 0
+        if rows:
+            yield flush(rows)
     return run
 
 
-def score_documents(documents: DataFrame, network: WindowNetwork | None = None) -> DataFrame:
+def score_documents(documents: DataFrame, tokenizer_path: str, network: TokenNetwork | None = None) -> DataFrame:
     """Pseudo-log-likelihood of each row of ``documents`` (doc_id long, text), in nats.
 
-    Without ``network``, one is trained on the documents themselves. A null or
-    empty text scores 0 and has no mean; repeated rows score alike; other
-    columns are ignored. Returns doc_id, n_bytes, log_likelihood and
+    Without ``network``, one is trained on the documents themselves, over the
+    tokens of the byte-level BPE file at ``tokenizer_path``. A null or empty
+    text scores 0 and has no mean; repeated rows score alike; other columns
+    are ignored. Returns doc_id, n_bytes, log_likelihood and
     mean_log_likelihood (for each byte).
     """
-    network = network or train_network(documents)
-    return documents.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(
-        _score(network.weights), "doc_id long, n_bytes long, log_likelihood double, mean_log_likelihood double")
+    if network is None:
+        content = tokenizer_json(tokenizer_path)
+        tokens = Stager(documents.sparkSession)(tokenize(documents, content), "tokens")
+        network = _train(tokens, content)
+    else:
+        tokens = tokenize(documents, network.content)
+    return tokens.mapInArrow(_score(network), "doc_id long, n_bytes long, log_likelihood double, mean_log_likelihood double")
