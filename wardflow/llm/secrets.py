@@ -5,7 +5,9 @@ without a tell-tale name are found by their randomness: along each long run of
 key characters slides a window whose Shannon entropy is kept up to date from
 the counts of its characters, and a run whose highest window exceeds the
 threshold of its character class is a finding, unless an allow-list pattern
-explains it. Texts without a match cost one search for each pattern.
+explains it. What the three patterns found is cut out of a run first, and each
+part that is left is judged on its own. Texts without a match cost one search
+for each pattern.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ WINDOW = 20
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Bits per character above which a window of a class looks random.
 HEX_CLASS, HEX_BITS, ANY_BITS = r"^[0-9A-Fa-f]+$", 2.9, 3.7
-#: Runs that look random but are not secret: letters or digits alone, words and
+#: Holds where capitals stand as in words: one that follows a small letter begins
+#: a word, and no four words in a row have two letters.
+WORD_CASE = r"(?!.*[a-z][A-Z](?![a-z]))(?!.*([A-Z][a-z]){4}(?![a-z]))"
+#: Runs that look random but are not secret: words or digits alone, words and
 #: numbers joined by signs, UUIDs, alphabets, and keys of documentation.
-ALLOWED = (r"^[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$", r"^([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))+$",
+ALLOWED = (rf"^{WORD_CASE}[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$", rf"^{WORD_CASE}([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)abcdefghij|0123456789|example")
 
 SPANS = "array<struct<start:int,kind:int,end:int,hit:string,value:string>>"
@@ -74,11 +79,25 @@ def peak_entropy(run: Column, window: int = WINDOW) -> Column:
     return F.aggregate(codes, start, move, lambda s: s["peak"])
 
 
+def _rest(run: Column, spans: Column) -> Column:
+    """What ``spans``, ordered by start, leave of a run: its parts of WINDOW and more characters."""
+    end = F.struct(run["end"].alias("start"), run["kind"].alias("kind"), run["end"].alias("end"), run["hit"].alias("hit"), run["value"].alias("value"))
+    cuts = F.concat(F.filter(spans, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"])), F.array(end)).cast(SPANS)
+
+    def cut(state: Column, span: Column) -> Column:
+        part = F.substr(run["hit"], state["at"] - run["start"] + 1, span["start"] - state["at"])
+        part = F.struct(state["at"].alias("start"), run["kind"].alias("kind"), span["start"].alias("end"), part.alias("hit"), part.alias("value"))
+        found = F.when(span["start"] - state["at"] >= WINDOW, F.concat(state["found"], F.array(part)).cast(SPANS)).otherwise(state["found"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), found.alias("found"))
+
+    return F.aggregate(cuts, F.struct(run["start"].alias("at"), F.array().cast(SPANS).alias("found")), cut, lambda s: s["found"])
+
+
 def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """``documents`` with ``_base`` and ``_spans``: findings ordered by start, then kind.
 
     ``_base`` holds those of the three patterns, ``_spans`` also the random
-    runs that overlap none of them. A null text has none.
+    runs, or parts of runs, that lie outside them. A null text has none.
     """
     text = F.col("_text")
     rows = documents.withColumn("_text", text_of())
@@ -87,14 +106,14 @@ def find_secrets(documents: DataFrame, allowed: Sequence[str] = ALLOWED) -> Data
     rows = rows.withColumn("_base", F.sort_array(F.concat(assigned, access, _matches(text, HEX, 2))))
 
     def is_random(s: Column) -> Column:
-        known = F.exists(F.col("_base"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        known = F.lit(False)
         for pattern in allowed:
             known = known | s["hit"].rlike(pattern)
         limit = F.when(s["hit"].rlike(HEX_CLASS), HEX_BITS).otherwise(ANY_BITS)
         return F.when(known, False).otherwise(peak_entropy(s["hit"]) >= limit)
 
-    # A run without both a letter and a digit is on the allow-list in any case.
-    runs = F.filter(_matches(text, KEY_RUN, 3), is_random)
+    parts = F.flatten(F.transform(_matches(text, KEY_RUN, 3), lambda run: _rest(run, F.col("_base"))))
+    runs = F.filter(parts, is_random)
     return rows.withColumn("_spans", F.sort_array(F.concat("_base", runs))).drop("_text")
 
 
