@@ -4,7 +4,9 @@ The audit hashes every record, hashes the records that begin in one range of
 offsets to a leaf, and hashes leaves to archives and archives to a tree with
 one root. Two replicas with the same root are the same. Otherwise only the
 branches that differ are followed down, and records are compared only in
-ranges that differ, so what is looked at grows with the damage.
+ranges that differ, so what is looked at grows with the damage. There they are
+matched by id and content, then by id, then by offset, as a lost or longer
+record moves all that follow it in its archive.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +26,7 @@ from wardflow.operators.staging import Stager
 ARCHIVE_RECORDS = 1000
 RANGE_BYTES, FAN_OUT = 65_536, 16
 END = "\r\n\r\n"
+START = re.compile(rb"WARC/\d\.\d\r\n[A-Za-z-]+:")
 LENGTH_LINE = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d+)")
 ID_LINE = re.compile(rb"(?i)\r\nwarc-record-id:[ \t]*<?([^>\r\n]*)>?")
 
@@ -43,18 +47,24 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
 
 
 def records(data: bytes) -> Iterator[tuple[int, int, str]]:
-    """Offset, length and id of each record; what can't be read as one is a record without id."""
-    at = 0
+    """Offset, length and id of each record.
+
+    One whose header can't be read, or whose length doesn't lead to its end,
+    reaches to the next record's start; its id is empty if that is lost too.
+    """
+    at, mark = 0, END.encode()
     while at < len(data):
-        head = data.find(END.encode(), at)
-        size = LENGTH_LINE.search(data, at, head) if head >= 0 else None
-        if size is None or not data.startswith(b"WARC/", at):
-            yield at, len(data) - at, ""
-            return
-        end = min(len(data), head + 4 + int(size[1]))
-        name = ID_LINE.search(data, at, head)
+        head = data.find(mark, at)
+        size = LENGTH_LINE.search(data, at, head) if head >= 0 and START.match(data, at) else None
+        end = head + 4 + int(size[1]) if size else -1
+        following = end + 4
+        if size is None or data[end:following] != mark:
+            found = START.search(data, at + 1)
+            following = found.start() if found else len(data)
+            end = following - 4 if data.endswith(mark, at, following) else following
+        name = ID_LINE.search(data, at, min(head, end) if head >= 0 else end)
         yield at, end - at, name[1].decode("utf-8", "replace") if name else ""
-        at = end + 4
+        at = following
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +116,38 @@ def build_tree(digests: DataFrame, stage: Stager, name: str, numbers: DataFrame,
     return tree
 
 
+def _match(table: pa.Table) -> pa.Table:
+    """Differences of one archive, from its records in the ranges that differ."""
+    archive, sides = table.column("archive")[0].as_py(), ([], [])
+    for row in zip(*(table.column(c).to_pylist() for c in ("second", "offset", "record_id", "digest"))):
+        sides[row[0]].append(row[1:])
+    mine, theirs = map(sorted, sides)
+    out = []
+    for key in (lambda r: r[1:], lambda r: r[1] or None, lambda r: r[0]):
+        waiting, left = defaultdict(deque), []
+        for row in theirs:
+            waiting[key(row)].append(row)
+        unnamed = waiting.pop(None, [])
+        for row in mine:
+            if not waiting.get(key(row)):
+                left.append(row)
+                continue
+            other = waiting[key(row)].popleft()
+            if row[2] != other[2]:
+                out.append((archive, row[0], row[1] or other[1], "changed"))
+        mine, theirs = left, sorted([*unnamed, *(r for rows in waiting.values() for r in rows)])
+    out += [(archive, *r[:2], status) for rows, status in ((mine, "missing"), (theirs, "extra")) for r in rows]
+    types = [pa.string(), pa.int64(), pa.string(), pa.string()]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)], ["archive", "offset", "record_id", "status"])
+
+
 def audit_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     """Records in which the archives below two paths differ.
 
     Returns archive, offset, record_id and status: ``changed``, ``missing``
-    (at this offset in the second replica) or ``extra`` (only there). Equal
+    (from the second replica's archive) or ``extra`` (only there). The offset
+    is that in the first replica, of extra records that in the second. A
+    record that only moved within its archive is no difference. Equal
     replicas, also two empty ones, give no rows.
     """
     stage = Stager(spark)
@@ -132,9 +169,5 @@ def audit_replicas(spark: SparkSession, first: str, second: str) -> DataFrame:
     ranges = differing.select("parent.number", "parent.range").join(numbers, "number").select("archive", "range")
     at = F.floor(F.col("offset") / RANGE_BYTES)
     mine, theirs = (d.withColumn("range", at).join(ranges, ["archive", "range"], "left_semi") for d in (mine, theirs))
-    theirs = theirs.select(F.col("archive").alias("_archive"), F.col("offset").alias("_offset"), F.col("record_id").alias("_record_id"), F.col("digest").alias("_digest"))
-    both = mine.join(theirs, (F.col("archive") == F.col("_archive")) & (F.col("offset") == F.col("_offset")), "full")
-    status = F.when(F.col("_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("changed")
-    return both.where(~F.col("digest").eqNullSafe(F.col("_digest"))).select(
-        F.coalesce("archive", "_archive").alias("archive"), F.coalesce("offset", "_offset").alias("offset"),
-        F.coalesce("record_id", "_record_id").alias("record_id"), status.alias("status"))
+    both = mine.withColumn("second", F.lit(False)).unionByName(theirs.withColumn("second", F.lit(True)))
+    return both.groupBy("archive").applyInArrow(_match, "archive string, offset long, record_id string, status string")
