@@ -11,6 +11,7 @@ record moves all that follow it in its archive.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -25,25 +26,72 @@ from wardflow.operators.staging import Stager
 
 ARCHIVE_RECORDS = 1000
 RANGE_BYTES, FAN_OUT = 65_536, 16
+PIECE_BYTES = 16_384
 END = "\r\n\r\n"
+MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
 START = re.compile(rb"WARC/\d\.\d\r\n[A-Za-z-]+:")
 LENGTH_LINE = re.compile(rb"(?i)\r\ncontent-length:[ \t]*(\d+)")
 ID_LINE = re.compile(rb"(?i)\r\nwarc-record-id:[ \t]*<?([^>\r\n]*)>?")
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) as gzipped archives of up to ARCHIVE_RECORDS records.
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            members = []
+            for record in batch.column(0)[at:at + 500].to_pylist():
+                member = gzip.compress(record.encode(), 6, mtime=0)
+                # A member ends with its length; only from 16 MB on is the last byte not 0, and an empty member mends that.
+                members.append(member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+
+def pack_records(pages: DataFrame, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """``member``: each row of ``pages`` (page_id, url, html) as a record in a gzip member of its own.
 
-    Each task writes its rows in their order, so nothing is shuffled. Null
-    pages are empty, null addresses are left out.
+    Null pages are empty, null addresses are left out.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.lit("WARC-Type: resource"), F.lit(f"WARC-Date: {date}"),
                        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
                        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")), F.lit("Content-Type: text/html"),
                        F.concat(F.lit("Content-Length: "), F.octet_length(html)))
-    (pages.select(F.concat(head, F.lit(END), html).alias("value")).write.option("lineSep", END)
-     .option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path))
+    return pages.select(F.concat(head, F.lit(END), html, F.lit(END)).alias("record")).mapInArrow(_compress, "member binary")
+
+
+def write_members(members: DataFrame, path: str) -> None:
+    """Write the members of :func:`pack_records` as archives of up to ARCHIVE_RECORDS records.
+
+    Each task writes its rows in their order, so nothing is shuffled. The
+    text writer needs a separator: it is the 0 that every member ends with.
+    """
+    body = F.expr("substring(member, 1, octet_length(member) - 1)").cast("string")
+    members.select(body.alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+
+
+def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
+    """Write ``pages`` (page_id, url, html) as archives with a gzip member for each record."""
+    write_members(pack_records(pages, date), path)
+
+
+def members(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
+    """Offset, length and content of each gzip member; None for what can't be unpacked, up to the next member's start."""
+    at, view = 0, memoryview(data)
+    while at < len(data):
+        unzip, parts, end = zlib.decompressobj(31), [], at
+        try:
+            while not unzip.eof and end < len(data):
+                parts.append(unzip.decompress(view[end:end + PIECE_BYTES]))
+                end = min(len(data), end + PIECE_BYTES)
+        except zlib.error:
+            pass
+        if unzip.eof:
+            end -= len(unzip.unused_data)
+            yield at, end - at, b"".join(parts)
+        else:
+            found = MEMBER.search(data, at + 1)
+            end = found.start() if found else len(data)
+            yield at, end - at, None
+        at = end
 
 
 def records(data: bytes) -> Iterator[tuple[int, int, str]]:
@@ -70,15 +118,14 @@ def records(data: bytes) -> Iterator[tuple[int, int, str]]:
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = content.as_py()
-            if data[:2] == b"\x1f\x8b":
-                unzip, parts = zlib.decompressobj(31), []
-                while data:  # archives may hold a member for each record
-                    parts.append(unzip.decompress(data))
-                    data = unzip.unused_data
-                    unzip = zlib.decompressobj(31)
-                data = b"".join(parts)
-            rows = [(archive, at, size, name, hashlib.sha256(data[at:at + size]).digest()) for at, size, name in records(data)]
+            data, rows = content.as_py(), []
+            # The start may be damaged: only plain archives show a record's id.
+            packed = data[:2] == b"\x1f\x8b" or not START.match(data) and MEMBER.search(data) and not ID_LINE.search(data)
+            for start, length, part in members(data) if packed else [(0, len(data), data)]:
+                if part is None:
+                    rows.append((archive, start, length, "", hashlib.sha256(data[start:start + length]).digest()))
+                else:
+                    rows += [(archive, start + at, size, name, hashlib.sha256(part[at:at + size]).digest()) for at, size, name in records(part)]
             if rows:
                 types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["archive", "offset", "length", "record_id", "digest"])
@@ -88,7 +135,9 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     """archive, offset, length, record_id and SHA-256 of each record below ``path``.
 
     An archive's name is its file's, without the unique part that Spark puts
-    into it. A task holds one archive at a time.
+    into it. Offsets are those of a record's gzip member in the file, plus its
+    place in the member. A member that can't be unpacked is a record without
+    id. A task holds one archive at a time.
     """
     name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
     files = spark.read.format("binaryFile").load(path)
