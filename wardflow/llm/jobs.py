@@ -1,6 +1,7 @@
 """One function for each text job, each taking (spark, folder).
 
-``folder`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars).
+``folder`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
+``benchmark.parquet`` (item_id, text) and ``pages.parquet`` (page_id, url, html).
 Tokenizer files are read from the folder that TOKENIZER_DIR names.
 """
 
@@ -10,7 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.llm import fingerprints, lm_scores, mixing, near_duplicates, packing, quality, repeats, secrets, token_counts
+from wardflow.llm import fingerprints, lm_scores, mixing, near_duplicates, packing, quality, repeats, search, secrets, token_counts, urls
+
+#: Sites that a crawl takes or leaves as a whole.
+SITES = (("org/", urls.ALLOW), ("example.org/es/", urls.BLOCK), ("example.org/en/1", urls.BLOCK), ("com/fr/", urls.ALLOW), ("com/de/", urls.BLOCK))
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +59,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.report_secrets(_documents(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), urls.make_rules(spark, SITES))
