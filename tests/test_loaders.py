@@ -1,6 +1,7 @@
 """Loader rules on small hand-built batches, and load laws on the smallest data set."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,8 @@ from wardflow.operators.relational import DomainError
 from wardflow.operators.repair import rekey_collisions, suffix_duplicates, with_repairs
 from wardflow.plans import loaders as L
 from wardflow.plans.pipeline import HospitalLoad
+from wardflow.session import checkpoint_dir
+from wardflow.sources.store import TableStore
 
 PATIENT_SCHEMA = ("patient_id bigint, first_name string, last_name string, gender string, age int, "
                   "height_cm decimal(5,2), weight_kg decimal(5,2), country string, city string, "
@@ -100,9 +103,13 @@ def test_suffix_duplicates_literal_beats_generated(spark):
     assert got == ["X_1", "x_3"]
 
 
+def _store(spark):
+    return TableStore(spark, f"{checkpoint_dir(spark)}/loads-{uuid.uuid4().hex}")
+
+
 @pytest.fixture(scope="module")
 def small_load(spark, data_dir):
-    return HospitalLoad(spark, f"{data_dir}/sf0.001")
+    return HospitalLoad(spark, _store(spark), f"{data_dir}/sf0.001")
 
 
 @pytest.mark.parametrize("table", ["patients", "doctors", "departments", "chronic_diseases", "appointments",
@@ -139,7 +146,8 @@ def test_pair_tables_obey_their_laws(small_load):
 
 
 def test_load_is_independent_of_partitioning(spark, data_dir):
-    a = HospitalLoad(spark, f"{data_dir}/sf0.001", materialize=False).visits.accepted
-    raw = spark.read.parquet(f"{data_dir}/sf0.001/visits.parquet").repartition(7)
-    b = HospitalLoad(spark, f"{data_dir}/sf0.001", raw={"visits": raw}, materialize=False).visits.accepted
+    folder = f"{data_dir}/sf0.001"
+    a = HospitalLoad(spark, _store(spark), folder).visits.accepted
+    raw = spark.read.parquet(f"{folder}/visits.parquet").repartition(7)
+    b = HospitalLoad(spark, _store(spark), folder, raw={"visits": raw}).visits.accepted
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wardflow import __version__
 from wardflow.operators import profile as P
 from wardflow.plans import analysis as A
 from wardflow.plans import dashboard as D
@@ -22,8 +23,8 @@ from wardflow.schema import ALL_RAW_TABLES
 from wardflow.session import checkpoint_dir
 from wardflow.sources.catalog import create_tables
 from wardflow.sources.csv_io import export_csv
-from wardflow.sources.raw import read_raw_tables
-from wardflow.plans.loaders import select_visit_lines
+from wardflow.sources.raw import batch_name, read_raw_tables
+from wardflow.sources.store import TableStore
 from wardflow.plans.pipeline import HospitalLoad
 from wardflow.plans.wide import build_wide_table as _build_wide
 from wardflow.operators.lines import first_per_key
@@ -33,14 +34,15 @@ _LOADS: dict[tuple[str, str], HospitalLoad] = {}
 
 
 def _load(spark: SparkSession, folder: str) -> HospitalLoad:
-    """The load of ``folder`` for this Spark application, built once.
+    """The stored tables that the batches of ``folder`` are loaded into.
 
-    Reports of one application share the written load outcomes, the way a
-    deployment loads its batches once and reports on the stored tables.
+    They lie under ``spark.checkpoint.dir``, named after the batch files, so all
+    jobs and later runs share them, and a changed batch gets tables of its own.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    root = f"{checkpoint_dir(spark)}/wardflow-tables/{__version__}-{batch_name(spark, folder)}"
+    key = (spark.sparkContext.applicationId, root)
     if key not in _LOADS:
-        _LOADS[key] = HospitalLoad(spark, folder)
+        _LOADS[key] = HospitalLoad(spark, TableStore(spark, root), folder)
     return _LOADS[key]
 
 
@@ -119,8 +121,7 @@ def top_doctors_by_visits(spark, folder):
 
 def frequent_patients(spark, folder):
     h = _load(spark, folder)
-    lines = select_visit_lines(h.raw("visits")).where("_st IS NULL")
-    return R.frequent_patients(h.patients.accepted, lines)
+    return R.frequent_patients(h.patients.accepted, h.visit_lines)
 
 
 def doctors_per_department(spark, folder):
@@ -136,7 +137,7 @@ def new_patients_by_month(spark, folder):
 
 # ---------------------------------------------------------------- dashboard
 
-_WIDE: dict[tuple[str, str], DataFrame] = {}
+_WIDE: dict[str, DataFrame] = {}
 
 
 def wide_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,15 +146,14 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
     Dashboard filters are equality predicates, so they reach the Parquet
     scan of the written table as pushed filters.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _WIDE:
-        h = _load(spark, folder)
+    h = _load(spark, folder)
+    if h.stage.root not in _WIDE:
         wide = _build_wide(h.payment_lines, h.raw("patients"), h.raw("medical_records"), h.raw("departments"),
                            h.raw("appointments"), h.raw("doctors"),
                            h.disease_links.select("patient_id", "disease_name"), h.raw("department_equipment"),
                            stage=h.stage)
-        _WIDE[key] = h.stage(wide, "wide")
-    return _WIDE[key]
+        _WIDE[h.stage.root] = h.stage(wide, "wide")
+    return _WIDE[h.stage.root]
 
 
 def build_wide_table(spark, folder):
@@ -346,9 +346,8 @@ def _scratch(spark, name: str) -> str:
 
 
 def load_all_tables(spark, folder):
-    """Load every batch into a fresh stored-table folder; one row of counts per table."""
-    counts = _load_all(spark, folder, _scratch(spark, "stored"))
-    return counts.select("table_name", "input_rows", "accepted_rows")
+    """Load every batch into the stored tables, going on where an earlier run stopped; one row of counts per table."""
+    return _load_all(_load(spark, folder)).select("table_name", "input_rows", "accepted_rows")
 
 
 def create_hospital_schema(spark, folder):
@@ -361,7 +360,9 @@ def export_tables_csv(spark, folder):
 
 
 def merge_payment_updates(spark, folder):
-    return merge_payments(None, _load(spark, folder).raw("payments")).drop("line_no")
+    """Bring every payment of the stored tables to its latest state; merging a batch again changes nothing."""
+    h = _load(spark, folder)
+    return merge_payments(h.store, h.raw("payments"))
 
 
 def prepare_analysis_tables(spark, folder):

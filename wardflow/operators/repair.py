@@ -130,11 +130,12 @@ def impute_category(df: DataFrame, col: str, values: Sequence[str], seed: int =
 
 
 def rekey_collisions(df: DataFrame, key: str, existing: DataFrame | None, order: str = "line_no",
-                     repairs_col: str = REPAIRS, buckets: int = BUCKETS) -> DataFrame:
+                     repairs_col: str = REPAIRS, buckets: int = BUCKETS, largest: int | None = None) -> DataFrame:
     """Give rows whose key is already stored fresh keys above every key in use.
 
     New keys start at max(stored maximum, batch maximum) + 1 and follow
-    ``order``. Rows that do not collide keep their keys.
+    ``order``. Rows that do not collide keep their keys. ``largest`` is the
+    stored maximum, for an ``existing`` that holds only part of the stored keys.
     """
     df = with_repairs(df, repairs_col)
     if existing is None:
@@ -143,7 +144,8 @@ def rekey_collisions(df: DataFrame, key: str, existing: DataFrame | None, order:
     marked = df.join(stored, F.col(key) == F.col("_sk"), "left").drop("_sk")
     hit = F.coalesce(F.col("_taken"), F.lit(False))
     keep = marked.where(~hit).drop("_taken")
-    top = F.greatest(existing.select(F.max(key)).scalar(), df.select(F.max(key)).scalar())
+    stored_top = F.lit(largest) if largest is not None else existing.select(F.max(key)).scalar()
+    top = F.greatest(stored_top, df.select(F.max(key)).scalar())
     moved = ordered_index(marked.where(hit).drop("_taken"), order, "_new", buckets)
     moved = (moved.withColumn(key, (top + F.col("_new") + F.lit(1)).cast(df.schema[key].dataType))
                   .withColumn(repairs_col, F.array_append(F.col(repairs_col), F.lit(key)))

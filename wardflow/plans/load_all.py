@@ -1,113 +1,63 @@
-"""Load every raw batch in foreign-key order, resumable after a stop.
-
-Each table is loaded into a fresh attempt folder
-``<target>/<table>/attempt=<id>``: the outcome of every input line (status,
-reason, repairs and cleaned values; accepted and rejected rows are views of
-it) and the counts. Only after both are written is a one-row commit marker
-written to
-``<target>/_commits/<table>/attempt=<id>``. A rerun skips committed tables
-and reads their stored rows as parents; an uncommitted attempt is ignored
-(never deleted), so a stopped run leaves no half table behind and a resumed
-run ends with the same tables as one uninterrupted run, because every
-repair is a deterministic function of the rows.
-"""
+"""Load deliveries into stored tables, and take one out again."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
-from wardflow.operators.staging import Stager
-from wardflow.plans import loaders as L
+from wardflow.plans.pipeline import HospitalLoad
 from wardflow.schema import KEYS, RAW_TABLES, columns
-from wardflow.sources.raw import read_raw
-
-
-class StopAfter(Exception):
-    """Raised on purpose to stop a run after a given table (to exercise resume)."""
-
-
-def _committed(spark: SparkSession, target: str, table: str) -> str | None:
-    try:
-        marks = spark.read.parquet(f"{target}/_commits/{table}")
-    except AnalysisException:
-        return None
-    first = marks.select(F.min("attempt")).first()
-    return first[0] if first and first[0] else None
+from wardflow.sources.store import COUNTS, TableStore
 
+EVENT_TABLES = ("appointments", "visits", "medical_records", "payments")
 
-def stored_table(spark: SparkSession, target: str, table: str, part: str = "accepted") -> DataFrame | None:
-    """Rows of a committed table (``part`` = accepted, rejected, outcome or counts)."""
-    attempt = _committed(spark, target, table)
-    if attempt is None:
-        return None
-    base = f"{target}/{table}/attempt={attempt}"
-    if part in ("outcome", "counts"):
-        return spark.read.parquet(f"{base}/{part}")
-    outcome = spark.read.parquet(f"{base}/outcome")
-    result = L.LoadResult(table, outcome, columns(table), list(KEYS[table]))
-    return result.accepted if part == "accepted" else result.rejected
 
+def load_all_tables(load: HospitalLoad) -> DataFrame:
+    """Load every table of a delivery in foreign-key order; one row of counts for each.
 
-def _run_loader(table: str, raw: DataFrame, parents: dict[str, DataFrame], seed: int,
-                stage) -> L.LoadResult:
-    p = parents
-    kw = {"stage": stage}
-    if table == "patients":
-        return L.load_patients(raw, **kw)
-    if table == "doctors":
-        return L.load_doctors(raw, **kw)
-    if table == "chronic_diseases":
-        return L.load_chronic_diseases(raw, **kw)
-    if table == "departments":
-        return L.load_departments(raw, p["doctors"], seed=seed, **kw)
-    if table == "appointments":
-        return L.load_appointments(raw, p["doctors"], p["patients"], **kw)
-    if table == "visits":
-        return L.load_visits(raw, p["patients"], seed=seed, **kw)
-    if table == "doctor_phones":
-        return L.load_doctor_phones(raw, p["doctors"], seed=seed, **kw)
-    if table == "medical_records":
-        return L.load_medical_records(raw, p["patients"], p["doctors"], p["departments"], seed=seed, **kw)
-    if table == "doctor_department":
-        return L.load_doctor_department(raw, p["doctors"], p["departments"], seed=seed, **kw)
-    if table == "department_equipment":
-        return L.load_department_equipment(raw, p["departments"], seed=seed, **kw)
-    if table == "payments":
-        return L.load_payments(raw, p["patients"], p["appointments"], p["medical_records"], p["departments"],
-                               seed=seed, **kw)
-    raise KeyError(table)
+    Tables that the store already holds are not loaded again, so a run that was
+    stopped goes on after its last complete table and ends with the same rows.
+    """
+    rows = []
+    for table in RAW_TABLES:
+        load.result(table)
+        counts = load.store.counts(table, load.delivery)
+        rows.append((table, *[counts[c] for c in COUNTS]))
+    return load.spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{c} bigint" for c in COUNTS))
+
+
+def stored_ids(load: HospitalLoad, tables: tuple[str, ...] = EVENT_TABLES) -> DataFrame:
+    """Under which id each line of a delivery was stored: table_name, line_no, source_id, stored_id (or null)."""
+    out = None
+    for table in tables:
+        key = KEYS[table][0]
+        given = load.raw(table).select("line_no", F.col(key).alias("source_id")).distinct()
+        stored = load.result(table).outcome.select("line_no", F.when(F.col("status") == "accepted", F.col(key)).alias("stored_id"))
+        part = given.join(stored, "line_no").select(F.lit(table).alias("table_name"), "line_no", "source_id", "stored_id")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
-def load_all_tables(spark: SparkSession, folder: str, target: str, seed: int = 42,
-                    stop_after: str | None = None) -> DataFrame:
-    """Load the eleven raw batches of ``folder`` into ``target``; report counts.
+def withdraw_delivery(spark: SparkSession, store: TableStore, table: str, delivery: str, lines: Mapping[str, DataFrame]) -> None:
+    """Take ``delivery`` out of a stored table as if it had never come.
 
-    Returns one row per table: table_name, input_rows, dropped_rows,
-    skipped_rows, repaired_rows, accepted_rows, rejected_rows.
-    ``stop_after`` raises :class:`StopAfter` once that table is committed.
+    Lines of later deliveries may have been turned away because of it, or may now
+    have to give way to such lines. So later deliveries are judged again from their
+    ``lines`` (by delivery) against what is left before them; earlier ones stay
+    untouched. All of it takes effect at once. If the table does not hold the
+    delivery, nothing changes.
     """
-    target = target.rstrip("/")
-    parents: dict[str, DataFrame] = {}
-    for table in RAW_TABLES:
-        if _committed(spark, target, table) is None:
-            attempt = uuid.uuid4().hex
-            base = f"{target}/{table}/attempt={attempt}"
-            stage = Stager(spark, root=f"{base}/stages")
-            result = _run_loader(table, read_raw(spark, folder, table), parents, seed, stage)
-            result.outcome.write.parquet(f"{base}/outcome")
-            outcome = spark.read.parquet(f"{base}/outcome")
-            done = L.LoadResult(result.table, outcome, result.columns, result.keys)
-            done.counts().write.parquet(f"{base}/counts")
-            spark.createDataFrame([(attempt,)], "attempt string").write.parquet(
-                f"{target}/_commits/{table}/attempt={attempt}")
-        parents[table] = stored_table(spark, target, table)
-        if stop_after == table:
-            raise StopAfter(table)
-    counts = [stored_table(spark, target, t, "counts") for t in RAW_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    names = [entry["delivery"] for entry in store.log(table)]
+    if delivery not in names:
+        return
+    place = names.index(delivery)
+    before = store.rows(table, names[:place])
+    outcomes = {}
+    for later in names[place + 1:]:
+        load = HospitalLoad(spark, store, raw={table: lines[later]}, delivery=later)
+        options = {} if table != "payments" or before is None else {"transactions": before.select("transaction_id")}
+        outcomes[later] = load.stage(load.evaluate(table, before, **options), f"{table}-again")
+        accepted = outcomes[later].where("status = 'accepted'").select(*columns(table))
+        before = accepted if before is None else before.unionByName(accepted)
+    store.replace(table, delivery, outcomes)

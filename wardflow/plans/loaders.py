@@ -18,7 +18,7 @@ window partitioned by the table's key, or a column expression.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -28,7 +28,7 @@ from wardflow.functions.phones import normalize_phone
 from wardflow.functions.text import blank_to_null, map_values, normalize_text, strip_edges
 from wardflow.operators.lines import distinct_lines, rank_lines
 from wardflow.operators.numbering import ordered_index
-from wardflow.operators.relational import assert_domain, first_failure, mark_parent, require_columns
+from wardflow.operators.relational import assert_domain, mark_parent, require_columns
 from wardflow.operators.staging import passthrough
 from wardflow.operators.repair import (
     REPAIRS, impute_category, impute_number, nullify_orphans, reassign_pairs,
@@ -51,7 +51,6 @@ class LoadResult:
     outcome: DataFrame
     columns: list[str]
     keys: list[str]
-    extra: dict = field(default_factory=dict)
 
     @property
     def accepted(self) -> DataFrame:
@@ -67,19 +66,6 @@ class LoadResult:
         return (self.outcome.where((F.col(STATUS) == ACCEPTED) & (F.size(REPAIRS) > 0))
                 .select("line_no", *self.keys, F.col(REPAIRS).alias("repaired_columns")))
 
-    def counts(self) -> DataFrame:
-        """One row: input, dropped, skipped, repaired, accepted and rejected lines."""
-        s = F.col(STATUS)
-        return self.outcome.agg(
-            F.lit(self.table).alias("table_name"),
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(s == DROPPED).alias("dropped_rows"),
-            F.count_if(s == SKIPPED).alias("skipped_rows"),
-            F.count_if((s == ACCEPTED) & (F.size(REPAIRS) > 0)).alias("repaired_rows"),
-            F.count_if(s == ACCEPTED).alias("accepted_rows"),
-            F.count_if(s == REJECTED).alias("rejected_rows"),
-        )
-
 
 # ---------------------------------------------------------------- helpers
 
@@ -143,7 +129,7 @@ def _settled(df: DataFrame) -> DataFrame:
     return df.where(F.col("_st").isNotNull())
 
 
-def _finish(table: str, parts: list[DataFrame], out_cols: list[str], extra: dict | None = None) -> LoadResult:
+def _finish(table: str, parts: list[DataFrame], out_cols: list[str]) -> LoadResult:
     """Union the parts, mark still-pending lines accepted and fix the layout."""
     cols = ["line_no", "_st", REPAIRS, *out_cols]
     outcome = None
@@ -153,7 +139,7 @@ def _finish(table: str, parts: list[DataFrame], out_cols: list[str], extra: dict
     outcome = outcome.select(
         "line_no", F.coalesce(F.col("_st")[STATUS], F.lit(ACCEPTED)).alias(STATUS),
         F.col("_st")[REASON].alias(REASON), REPAIRS, *out_cols)
-    return LoadResult(table, outcome, out_cols, list(KEYS[table]), extra or {})
+    return LoadResult(table, outcome, out_cols, list(KEYS[table]))
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
@@ -215,8 +201,8 @@ def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | N
     """Give every new line a fresh id and suffixed code; repair bad heads.
 
     New ids continue from the stored maximum (0 when empty) in line order;
-    a line rejected later keeps its consumed id unused. ``extra['id_map']``
-    maps each numbered line's file id to its new id.
+    a line rejected later keeps its consumed id unused. The outcome holds the
+    file's id as source_department_id next to the new one.
     """
     df = with_repairs(distinct_lines(raw)
                       .withColumn("source_department_id", F.col("department_id"))
@@ -252,10 +238,7 @@ def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | N
                        tag="departments.head_doctor_id", include_null=True)
     skipped = skipped.withColumn("emergency_support", to_flag("emergency_support"))
     parts = [_typed(p, "departments") for p in (ok, _settled(todo), skipped)]
-    result = _finish("departments", parts, columns("departments"))
-    result.extra["id_map"] = (result.outcome.where(F.col(STATUS) != F.lit(SKIPPED))
-                              .select("line_no", "source_department_id", "department_id", STATUS))
-    return result
+    return _finish("departments", parts, columns("departments"))
 
 
 # ---------------------------------------------------------------- chronic diseases
@@ -330,12 +313,13 @@ def load_visits(raw: DataFrame, patients: DataFrame, existing: DataFrame | None
 # ---------------------------------------------------------------- medical records
 
 def load_medical_records(raw: DataFrame, patients: DataFrame, doctors: DataFrame,
-                         departments: DataFrame, existing: DataFrame | None = None,
-                         seed: int = 42, on_conflict: str = "rekey", stage=passthrough) -> LoadResult:
+                         departments: DataFrame, existing: DataFrame | None = None, largest_id: int | None = None,
+                         seed: int = 42, stage=passthrough) -> LoadResult:
     """Normalise text, keep one line per id, repair keys, impute severity and cost.
 
-    ``on_conflict='rekey'`` moves an id that is already stored above both the
-    stored and the batch maximum; ``'skip'`` skips such lines instead.
+    A line whose id is stored gets a new one, counting up in line order from the
+    largest id among stored rows (``largest_id``, by default that of ``existing``)
+    and kept lines. A line rejected afterwards leaves its new id unused.
     """
     c = F.col
     df = _start(raw, drop_rules=[(f"{k} is NULL", c(k).isNull()) for k in
@@ -345,34 +329,33 @@ def load_medical_records(raw: DataFrame, patients: DataFrame, doctors: DataFrame
         "diagnosis": normalize_text("diagnosis", empty_to_null=True),
         "severity_level": normalize_text("severity_level", empty_to_null=True),
     })
-    df = _set_many(df, [("diagnosis is NULL", c("diagnosis").isNull()),
-                        ("diagnosis longer than 255", F.length("diagnosis") > 255)], REJECTED)
     df = stage(df, "medical_records-lines")
-    if on_conflict == "skip":
-        df = _skip_stored(df, ["record_id"], existing)
-        ok = _pending(df)
-    else:
-        ok = rekey_collisions(_pending(df), "record_id", existing)
-    ok = remap_many(ok, [(fk, parents, fk, f"medical_records.{fk}", False) for fk, parents in
-                         (("patient_id", patients), ("doctor_id", doctors), ("department_id", departments))],
+    kept = _pending(df)
+    if existing is not None:
+        kept = stage(rekey_collisions(kept, "record_id", existing, largest=largest_id), "medical_records-ids")
+    kept = _set_many(kept, [("diagnosis is NULL", c("diagnosis").isNull()),
+                            ("diagnosis longer than 255", F.length("diagnosis") > 255)], REJECTED)
+    ok = remap_many(_pending(kept), [(fk, parents, fk, f"medical_records.{fk}", False) for fk, parents in
+                                     (("patient_id", patients), ("doctor_id", doctors), ("department_id", departments))],
                     seed=seed)
     ok = impute_category(ok, "severity_level", SEVERITY_LEVELS, seed=seed, tag="medical_records.severity_level")
     ok = impute_number(ok, "prescription_cost", c("prescription_cost") >= 0, 10, 500, seed=seed,
                        tag="medical_records.prescription_cost", scale=2)
-    return _finish("medical_records", [_typed(p, "medical_records") for p in (ok, _settled(df))],
+    return _finish("medical_records", [_typed(p, "medical_records") for p in (ok, _settled(kept), with_repairs(_settled(df)))],
                    columns("medical_records"))
 
 
 # ---------------------------------------------------------------- payments
 
-def select_payment_lines(raw: DataFrame, existing: DataFrame | None = None,
+def select_payment_lines(raw: DataFrame, existing: DataFrame | None = None, transactions: DataFrame | None = None,
                          order: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Status of every payment line before any repair, ids as delivered.
 
     Normalises method and status, drops incomplete or invalid lines, keeps
     the first line per payment id and rejects a transaction id already used
-    by an earlier kept line (or a stored payment). Pending (NULL status)
-    lines are the ones a load accepts.
+    by an earlier kept line. ``existing`` holds the payment ids and
+    ``transactions`` the transaction ids of stored payments. Pending (NULL
+    status) lines are the ones a load accepts.
     """
     c = F.col
     df = raw.withColumns({
@@ -397,8 +380,8 @@ def select_payment_lines(raw: DataFrame, existing: DataFrame | None = None,
         df = df.withColumn("_order", F.struct(*[c(o) for o in order]))
         df = _first_per_key_by(df, ["payment_id"], "_order", DROPPED, "duplicate payment_id")
     df = _skip_stored(df, ["payment_id"], existing)
-    if existing is not None:
-        used = (existing.where(c("transaction_id").isNotNull()).select("transaction_id").distinct()
+    if transactions is not None:
+        used = (transactions.where(c("transaction_id").isNotNull()).select("transaction_id").distinct()
                 .withColumn("_used", F.lit(True)))
         df = _set(df.join(used, "transaction_id", "left"), c("_used"), REJECTED,
                   "transaction_id already stored").drop("_used")
@@ -433,18 +416,14 @@ def repair_payments(ok: DataFrame, patients: DataFrame, appointments: DataFrame,
 
 
 def load_payments(raw: DataFrame, patients: DataFrame, appointments: DataFrame, records: DataFrame,
-                  departments: DataFrame, existing: DataFrame | None = None, seed: int = 42, stage=passthrough) -> LoadResult:
-    """Normalise and filter, first line per payment, repair keys, unique transactions.
-
-    ``extra['lines']`` holds the line statuses with ids as delivered.
-    """
+                  departments: DataFrame, existing: DataFrame | None = None, transactions: DataFrame | None = None,
+                  seed: int = 42, stage=passthrough) -> LoadResult:
+    """Normalise and filter, first line per payment, repair keys, unique transactions."""
     raw = require_columns(raw, ["payment_id", "patient_id", "method", "amount", "payment_date",
                                 "payment_status", "line_no"], TABLES["payments"])
-    lines = stage(select_payment_lines(raw, existing), "payments-lines")
+    lines = stage(select_payment_lines(raw, existing, transactions), "payments-lines")
     ok = repair_payments(_pending(lines), patients, appointments, records, departments, seed)
-    result = _finish("payments", [_typed(p, "payments") for p in (ok, _settled(lines))], columns("payments"))
-    result.extra["lines"] = lines
-    return result
+    return _finish("payments", [_typed(p, "payments") for p in (ok, _settled(lines))], columns("payments"))
 
 
 # ---------------------------------------------------------------- doctor_department

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from wardflow.functions.dates import truncate_to_second
 from wardflow.functions.text import blank_to_null, normalize_text
 from wardflow.plans import loaders as L
+from wardflow.schema import columns
+from wardflow.sources.store import TableStore
 
-MERGED_COLUMNS = ["payment_id", "patient_id", "appointment_id", "record_id", "department_id", "method", "amount",
-                  "payment_date", "payment_status", "transaction_id", "received_at"]
+TABLE = "payment_states"
 
 
 def valid_payment_lines(raw: DataFrame) -> DataFrame:
@@ -31,19 +32,27 @@ def valid_payment_lines(raw: DataFrame) -> DataFrame:
         ("unknown payment_status", ~c("payment_status").isin(*L.PAYMENT_STATUSES)),
         ("negative amount", c("amount") < 0),
     ])
-    return df.where(F.col("_st").isNull()).select(*MERGED_COLUMNS, "line_no")
+    return df.where(F.col("_st").isNull()).select(*columns(TABLE), "line_no")
 
 
-def merge_payment_updates(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """The stored payments after upserting ``lines``.
+def latest_states(stored: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The stored payment states after upserting ``lines``.
 
-    Per payment id the row with the latest (received_at, line_no) among
-    stored rows and valid incoming lines wins. The result depends only on
-    the set of lines seen, so merging the same lines twice, or in batches,
-    gives the same table. ``stored`` must carry ``line_no``.
+    Per payment id the row with the latest (received_at, line_no) among stored
+    rows and valid incoming lines wins. The result depends only on the set of
+    lines seen, so merging the same lines twice, or in batches, gives the same
+    rows. ``stored`` must carry ``line_no``.
     """
     incoming = valid_payment_lines(lines)
-    both = incoming if stored is None else stored.select(*MERGED_COLUMNS, "line_no").unionByName(incoming)
+    both = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
     w = Window.partitionBy("payment_id").orderBy(F.desc("received_at"), F.desc("line_no"))
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
+
+def merge_payment_updates(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Upsert payment lines into the stored payment states and return the table afterwards."""
+    stored = store.outcome(TABLE, "current") if store.log(TABLE) else None
+    merged = latest_states(stored, lines).withColumns({
+        "status": F.lit(L.ACCEPTED), "reason": F.lit(None).cast("string"), "_repairs": F.array().cast("array<string>")})
+    store.overwrite(TABLE, merged)
+    return store.rows(TABLE)

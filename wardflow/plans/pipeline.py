@@ -1,42 +1,58 @@
-"""The hospital load wired in foreign-key order.
+"""The hospital loads, wired in foreign-key order into stored tables.
 
-``HospitalLoad`` builds each loader once, lazily, from the raw batches and
-its parents' accepted rows. Reports take their inputs from it, so a report
-over "payments accepted by the payment load" is one Spark plan from the raw
-files; Catalyst prunes every column the report does not need and reuses
-shuffles shared by several branches.
+``HospitalLoad`` brings one delivery of raw batches into a :class:`TableStore`.
+A table is loaded when it, or a table that refers to it, is first asked for, and
+only if the store does not hold the delivery yet. So reports share one load, a
+stopped run goes on where it was, and a further delivery finds the rows of
+earlier ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardflow.operators.lines import first_per_key
 from wardflow.operators.staging import Stager
 from wardflow.plans import loaders as L
+from wardflow.schema import KEYS, columns
 from wardflow.sources.raw import read_raw
+from wardflow.sources.store import INDEXED, TableStore
+
+#: Loader and parent tables of each table.
+LOADERS = {
+    "patients": (L.load_patients, ()),
+    "doctors": (L.load_doctors, ()),
+    "chronic_diseases": (L.load_chronic_diseases, ()),
+    "departments": (L.load_departments, ("doctors",)),
+    "appointments": (L.load_appointments, ("doctors", "patients")),
+    "visits": (L.load_visits, ("patients",)),
+    "medical_records": (L.load_medical_records, ("patients", "doctors", "departments")),
+    "payments": (L.load_payments, ("patients", "appointments", "medical_records", "departments")),
+    "doctor_department": (L.load_doctor_department, ("doctors", "departments")),
+    "doctor_phones": (L.load_doctor_phones, ("doctors",)),
+    "department_equipment": (L.load_department_equipment, ("departments",)),
+    "patient_phones": (L.load_patient_phones, ("patients",)),
+    "doctor_workplaces": (L.load_doctor_workplaces, ("doctors",)),
+}
 
 
 class HospitalLoad:
-    """Loaders of one set of raw batches.
+    """One delivery: the batches of ``raw``, and those of ``folder`` where ``raw`` has none.
 
-    ``raw`` maps table names to raw frames, or is read lazily from
-    ``folder``. ``stored`` optionally maps table names to the rows already
-    stored, for incremental loads.
+    Without a ``folder``, tables that ``raw`` lacks keep the rows of earlier deliveries.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None,
-                 raw: dict[str, DataFrame] | None = None,
-                 stored: dict[str, DataFrame] | None = None, seed: int = 42,
-                 materialize: bool = True):
+    def __init__(self, spark: SparkSession, store: TableStore, folder: str | None = None,
+                 raw: Mapping[str, DataFrame] | None = None, delivery: str = "first"):
         self.spark = spark
+        self.store = store
         self.folder = folder
-        self.stage = Stager(spark, enabled=materialize)
+        self.delivery = delivery
+        self.stage = Stager(spark)
         self._raw = dict(raw or {})
-        self.stored = dict(stored or {})
-        self.seed = seed
+        self._results: dict[str, L.LoadResult] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -45,78 +61,63 @@ class HospitalLoad:
             self._raw[name] = read_raw(self.spark, self.folder, name)
         return self._raw[name]
 
-    def first_lines(self, name: str, key: str) -> DataFrame:
-        """Raw rows of ``name``, the smallest line_no per ``key`` (no other rule)."""
-        return first_per_key(self.raw(name), [key])
-
-    @cached_property
-    def patients(self) -> L.LoadResult:
-        return self._done(L.load_patients(self.raw("patients"), self.stored.get("patients"), stage=self.stage))
-
-    @cached_property
-    def doctors(self) -> L.LoadResult:
-        return self._done(L.load_doctors(self.raw("doctors"), self.stored.get("doctors"), stage=self.stage))
-
-    @cached_property
-    def chronic_diseases(self) -> L.LoadResult:
-        return self._done(L.load_chronic_diseases(self.raw("chronic_diseases"), self.stored.get("chronic_diseases"), stage=self.stage))
-
-    @cached_property
-    def departments(self) -> L.LoadResult:
-        return self._done(L.load_departments(self.raw("departments"), self.doctors.accepted,
-                                  self.stored.get("departments"), seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def appointments(self) -> L.LoadResult:
-        return self._done(L.load_appointments(self.raw("appointments"), self.doctors.accepted,
-                                   self.patients.accepted, self.stored.get("appointments"), stage=self.stage))
-
-    @cached_property
-    def visits(self) -> L.LoadResult:
-        return self._done(L.load_visits(self.raw("visits"), self.patients.accepted, self.stored.get("visits"),
-                             seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def medical_records(self) -> L.LoadResult:
-        return self._done(L.load_medical_records(self.raw("medical_records"), self.patients.accepted,
-                                      self.doctors.accepted, self.departments.accepted,
-                                      self.stored.get("medical_records"), seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def payments(self) -> L.LoadResult:
-        return self._done(L.load_payments(self.raw("payments"), self.patients.accepted, self.appointments.accepted,
-                               self.medical_records.accepted, self.departments.accepted,
-                               self.stored.get("payments"), seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def doctor_department(self) -> L.LoadResult:
-        return self._done(L.load_doctor_department(self.raw("doctor_department"), self.doctors.accepted,
-                                        self.departments.accepted, self.stored.get("doctor_department"),
-                                        seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def doctor_phones(self) -> L.LoadResult:
-        return self._done(L.load_doctor_phones(self.raw("doctor_phones"), self.doctors.accepted,
-                                    self.stored.get("doctor_phones"), seed=self.seed, stage=self.stage))
-
-    @cached_property
-    def department_equipment(self) -> L.LoadResult:
-        return self._done(L.load_department_equipment(self.raw("department_equipment"), self.departments.accepted,
-                                           self.stored.get("department_equipment"), seed=self.seed, stage=self.stage))
-
     def result(self, table: str) -> L.LoadResult:
-        return getattr(self, table)
+        """The outcome of this delivery's batch of ``table``, loading it first if need be."""
+        if table not in self._results:
+            if not self.store.holds(table, self.delivery):
+                self.store.append(table, self.delivery, self._evaluate(table))
+            self._results[table] = L.LoadResult(table, self.store.outcome(table, self.delivery), columns(table), list(KEYS[table]))
+        return self._results[table]
+
+    def _evaluate(self, table: str) -> DataFrame:
+        """The outcome of loading the batch on top of all stored rows."""
+        if table not in INDEXED:
+            return self.evaluate(table, self.store.rows(table))
+        options = {}
+        if table == "payments" and self.store.log(table):
+            options["transactions"] = self.store.rows(table).select("transaction_id")
+        if table == "medical_records":
+            options["largest_id"] = self.store.largest_id(table)
+        return self.evaluate(table, self.store.ids_near(table, self.raw(table)), **options)
+
+    def evaluate(self, table: str, existing: DataFrame | None, **options) -> DataFrame:
+        """The outcome of loading the batch on top of ``existing`` rows; nothing is stored."""
+        loader, parents = LOADERS[table]
+        return loader(self.raw(table), *map(self.stored, parents), existing=existing, stage=self.stage, **options).outcome
+
+    def stored(self, table: str) -> DataFrame:
+        """All stored rows of ``table``, those of this delivery included."""
+        if self.folder is not None or table in self._raw:
+            self.result(table)
+        rows = self.store.rows(table)
+        if rows is None:
+            raise KeyError(f"{table} has no stored rows")
+        return rows
+
+    def __getattr__(self, table: str) -> L.LoadResult:
+        """Tables by name: ``load.payments`` is ``load.result("payments")``."""
+        if table in LOADERS:
+            return self.result(table)
+        raise AttributeError(table)
 
-    def _done(self, result: L.LoadResult) -> L.LoadResult:
-        """Write the outcome once; later steps read the written rows."""
-        result.outcome = self.stage(result.outcome, f"{result.table}-outcome")
-        return result
+    @cached_property
+    def visit_lines(self) -> DataFrame:
+        """Accepted visit lines with patient ids as delivered, before any repair."""
+        return self._as_delivered("visits", ["patient_id"])
 
     @cached_property
     def payment_lines(self) -> DataFrame:
-        """Accepted payment lines with ids as delivered (before any repair)."""
-        lines = self.payments.extra["lines"]
-        return lines.where(F.col("_st").isNull())
+        """Accepted payment lines with ids as delivered, before any repair."""
+        return self._as_delivered("payments", ["patient_id", "appointment_id", "record_id", "department_id"])
+
+    def _as_delivered(self, table: str, references: list[str]) -> DataFrame:
+        """Accepted rows of ``table``; where a repair changed a reference, the delivered one is put back."""
+        accepted = self.result(table).outcome.where("status = 'accepted'")
+        repaired = F.size("_repairs") > 0
+        given = self.raw(table).select("line_no", *[F.col(c).alias(f"_{c}") for c in references]).distinct()
+        restored = (accepted.where(repaired).drop(*references).join(given, "line_no")
+                    .withColumnsRenamed({f"_{c}": c for c in references}))
+        return accepted.where(~repaired).unionByName(restored).select(*columns(table))
 
     @cached_property
     def disease_links(self) -> DataFrame:

@@ -45,9 +45,8 @@ def prepare_tables(load) -> dict[str, DataFrame]:
         "doctor_department": load.doctor_department.accepted, "doctor_phones": load.doctor_phones.accepted,
         "department_equipment": load.department_equipment.accepted,
     }
-    tables["chronic_diseases"] = sample_links(load.patients.accepted, load.chronic_diseases.accepted,
-                                              seed=load.seed)
+    tables["chronic_diseases"] = sample_links(load.patients.accepted, load.chronic_diseases.accepted)
     pays = load.payments.accepted.withColumn("line_no", F.col("payment_id"))
     tables["payments"] = fill_from_parent(pays, "department_id", load.departments.accepted,
-                                          seed=load.seed, tag="prepare:department_id").drop("line_no")
+                                          tag="prepare:department_id").drop("line_no")
     return tables

@@ -56,6 +56,13 @@ TABLES: dict[str, dict[str, str]] = {
         "department_id": "bigint", "method": "string", "amount": "decimal(10,2)",
         "payment_date": "timestamp_ntz", "payment_status": "string", "transaction_id": "string",
     },
+    # The latest state of each payment, as updates arrive.
+    "payment_states": {
+        "payment_id": "bigint", "patient_id": "bigint", "appointment_id": "bigint", "record_id": "bigint",
+        "department_id": "bigint", "method": "string", "amount": "decimal(10,2)",
+        "payment_date": "timestamp_ntz", "payment_status": "string", "transaction_id": "string",
+        "received_at": "timestamp_ntz",
+    },
     "doctor_department": {"doctor_id": "bigint", "department_id": "bigint", "workload_hours_week": "int"},
     "doctor_phones": {"doctor_id": "bigint", "phone": "string"},
     "patient_phones": {"patient_id": "bigint", "phone": "string"},
@@ -67,6 +74,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "patients": ("patient_id",), "doctors": ("doctor_id",), "departments": ("department_id",),
     "chronic_diseases": ("disease_id",), "appointments": ("appointment_id",), "visits": ("visit_id",),
     "medical_records": ("record_id",), "payments": ("payment_id",),
+    "payment_states": ("payment_id",),
     "doctor_department": ("doctor_id", "department_id"), "doctor_phones": ("doctor_id", "phone"),
     "patient_phones": ("patient_id", "phone"), "doctor_workplaces": ("doctor_id", "workplace"),
     "department_equipment": ("department_id", "equipment_name"),

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wardflow.functions.dates import to_datetime
 from wardflow.functions.numbers import to_number
+from wardflow.operators.staging import Stager
 
 # Text that means "no value" in raw batch files, compared case-insensitively.
 MISSING_TOKENS = ("", "na", "n/a", "null")
@@ -19,9 +21,15 @@ _FIELD_END = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
+#: Ways to write a date that files hold besides the ISO forms.
+DATE_FORMATS = ("dd/MM/yyyy HH:mm:ss", "dd/MM/yyyy HH:mm", "dd/MM/yyyy", "dd.MM.yyyy")
+
+
 def _typed(column: str, dtype: str) -> Column:
     if dtype == "string":
         return F.col(column)
+    if dtype in ("timestamp_ntz", "date"):
+        return to_datetime(column, DATE_FORMATS).cast(dtype)
     if dtype.startswith(("double", "float")) or not dtype.startswith(_NUMBERS):
         return F.col(column).try_cast(dtype)
     return to_number(column, dtype)
@@ -32,14 +40,17 @@ def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str], skip_bad
     """Read CSV files with a header, one typed column per ``schema`` entry.
 
     Missing-value tokens and values that do not parse become NULL; ``12.0`` is
-    a valid integer. The number of fields of a line that differs from the
-    header's is counted on the line itself, so that empty fields count: a
-    shorter line gets NULL for the missing fields and is marked ``_padded``, a
-    longer one is marked ``_skipped`` and, with ``skip_bad_lines``, left out.
+    a valid integer, and dates may have any of DATE_FORMATS. The number of fields
+    of a line that differs from the header's is counted on the line itself, so
+    that empty fields count: a shorter line gets NULL for the missing fields and
+    is marked ``_padded``, a longer one is marked ``_skipped`` and, with
+    ``skip_bad_lines``, left out. ``multiline`` is for files whose values hold
+    line breaks; each such file is read by one task.
     """
     fields = [StructField(c, StringType(), True) for c in schema] + [StructField(_CORRUPT, StringType(), True)]
+    # Lines are judged whole: with pruned columns, the reader would miss fields it does not parse.
     raw = (spark.read.schema(StructType(fields)).option("header", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", _CORRUPT).option("multiLine", multiline)
+           .option("columnNameOfCorruptRecord", _CORRUPT).option("columnPruning", False).option("multiLine", multiline)
            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", True)
            .option("nullValue", "\u0001").option("emptyValue", "").csv(path))
@@ -51,13 +62,18 @@ def read_csv(spark: SparkSession, path: str, schema: Mapping[str, str], skip_bad
     return typed.where(~F.col("_skipped")) if skip_bad_lines else typed
 
 
-def csv_line_counts(spark: SparkSession, path: str, schema: Mapping[str, str], name: str) -> DataFrame:
-    """One row: lines kept, lines skipped for extra fields, lines padded."""
-    df = read_csv(spark, path, schema, skip_bad_lines=False)
-    return df.agg(F.lit(name).alias("table_name"),
-                  F.count_if(~F.col("_skipped")).alias("rows_read"),
-                  F.count_if(F.col("_skipped")).alias("skipped_lines"),
-                  F.count_if(F.col("_padded") & ~F.col("_skipped")).alias("padded_lines"))
+def ingest_csv(spark: SparkSession, path: str, schema: Mapping[str, str], name: str, stage: Stager) -> tuple[DataFrame, DataFrame]:
+    """Store a CSV batch as a typed table; returns it and one row of counts.
+
+    The counts are table_name, rows_read (lines kept), skipped_lines (for extra
+    fields) and padded_lines (for missing ones). The file is parsed once.
+    """
+    lines = stage(read_csv(spark, path, schema, skip_bad_lines=False), name)
+    kept = lines.where(~F.col("_skipped")).select(*schema)
+    counts = lines.agg(F.lit(name).alias("table_name"), F.count_if(~F.col("_skipped")).alias("rows_read"),
+                       F.count_if("_skipped").alias("skipped_lines"),
+                       F.count_if(F.col("_padded") & ~F.col("_skipped")).alias("padded_lines"))
+    return kept, counts
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:

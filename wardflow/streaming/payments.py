@@ -63,7 +63,8 @@ def _process(spark: SparkSession, target: str, parents: dict[str, DataFrame], se
     def run(batch: DataFrame, batch_id: int) -> None:
         if is_committed(spark, target, batch_id):
             return
-        lines = L.select_payment_lines(batch, decided_payments(spark, target), order=("received_at", "line_no"))
+        decided = decided_payments(spark, target)
+        lines = L.select_payment_lines(batch, decided, decided, order=("received_at", "line_no"))
         ok = lines.where(F.col("_st").isNull())
         ok = L.repair_payments(ok, parents["patients"], parents["appointments"], parents["medical_records"],
                                parents["departments"], seed)
