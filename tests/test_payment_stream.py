@@ -5,7 +5,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from wardflow.session import checkpoint_dir
-from wardflow.streaming.payments import _process, stored_payments
+from wardflow.streaming.payments import store_batches, stored_payments
 
 RAW = ("payment_id bigint, patient_id bigint, appointment_id bigint, record_id bigint, department_id bigint, method string, "
        "amount decimal(10,2), payment_date timestamp_ntz, payment_status string, transaction_id string, received_at timestamp_ntz, line_no bigint")
@@ -24,7 +24,7 @@ def test_batches_and_replays_give_the_same_payments(spark):
     found = []
     for batches in ([first + second], [first, second]):
         target = f"{checkpoint_dir(spark)}/stream-{uuid.uuid4().hex}"
-        run = _process(spark, target, parents, 42)
+        run = store_batches(spark, target, parents)
         for n, rows in enumerate(batches):
             run(lines(spark, *rows), n)
             run(lines(spark, *rows), n)  # replayed after its commit

@@ -18,8 +18,9 @@ from wardflow.plans import dashboard as D
 from wardflow.plans import reports as R
 from wardflow.plans.load_all import load_all_tables as _load_all
 from wardflow.plans.merge import merge_payment_updates as merge_payments
-from wardflow.plans.prepare import prepare_tables
-from wardflow.schema import ALL_RAW_TABLES
+from wardflow.plans.generate import generate_hospital
+from wardflow.plans.prepare import analysis_edits
+from wardflow.schema import ALL_RAW_TABLES, RAW_TABLES, RULES, WORDS, columns
 from wardflow.session import checkpoint_dir
 from wardflow.sources.catalog import create_tables
 from wardflow.sources.csv_io import export_csv
@@ -258,6 +259,11 @@ def duplicate_key_report(spark, folder):
     return P.duplicate_key_report(_raw_tables(spark, folder, ENTITY_TABLES))
 
 
+def schema_rule_report(spark, folder):
+    """Lines of the raw batches that break the value rules of the stored tables."""
+    return P.rule_report(_raw_tables(spark, folder, RULES), RULES, WORDS)
+
+
 # ---------------------------------------------------------------- analyses
 
 def salary_box_stats(spark, folder):
@@ -366,13 +372,20 @@ def merge_payment_updates(spark, folder):
 
 
 def prepare_analysis_tables(spark, folder):
-    """Analysis-ready tables: sampled disease links and refilled payment departments.
+    """Export the stored tables as analyses want them: drawn disease links, a department for every payment.
 
-    Returns the null and duplicate profile of the prepared tables, the
-    figures the notebook prints before exporting them.
+    Returns the null and duplicate profile of the exported tables.
     """
     h = _load(spark, folder)
-    prepared = prepare_tables(h)
+    stored = {name: h.stored(name) for name in RAW_TABLES}
+    edits = analysis_edits(stored.get, key="payment_id")
+    prepared = stored | {name: edit() for name, edit in edits.items() if edit}
+    export_csv(prepared, _scratch(spark, "analysis-tables"))
     nulls = P.null_profile(prepared)
     dups = P.duplicate_profile(prepared).select("table_name", "duplicate_rows", "duplicate_pct")
     return nulls.join(dups, "table_name", "inner").orderBy("table_name")
+
+
+def generate_hospital_tables(spark, folder):
+    """Ten times the given batches, made up; returns the payments."""
+    return generate_hospital(_raw_tables(spark, folder), _scratch(spark, "generated"))["payments"].select(*columns("payments"))

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from wardflow.functions.text import normalize_text
 from wardflow.operators.lines import distinct_lines
 
 
@@ -103,3 +104,23 @@ def duplicate_key_report(tables: Mapping[str, DataFrame], order: str = "line_no"
             F.count_if(known & (F.col("_versions") > 1)).alias("conflicting_ids"))
             .select(F.lit(name).alias("table_name"), "lines", "ids", "repeated_ids", "conflicting_ids"))
     return _union(frames)
+
+
+def rule_report(tables: Mapping[str, DataFrame], rules: Mapping[str, Mapping[str, tuple[str, str]]], words: Sequence[str] = ()) -> DataFrame:
+    """How many lines break the value rules: table_name, column_name, lines, null_lines, broken_lines.
+
+    ``rules`` maps tables and columns to (SQL condition, reason); a NULL value
+    counts as NULL, not as broken. Case and edge space of the columns in ``words``
+    don't matter. Repeated lines count once. Each table is read once, whatever
+    the number of its rules, and only the columns with rules.
+    """
+    out = None
+    for table, checks in rules.items():
+        lines = tables[table].select("line_no", *checks).dropDuplicates(["line_no"])
+        lines = lines.withColumns({c: normalize_text(c) for c in checks if c in words})
+        found = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_lines"),
+                          F.count_if(F.col(c).isNotNull() & ~F.expr(rule)).alias("broken_lines")) for c, (rule, _) in checks.items()]
+        report = lines.agg(F.count(F.lit(1)).alias("lines"), F.array(*found).alias("found")).select("lines", F.inline("found"))
+        report = report.select(F.lit(table).alias("table_name"), "column_name", "lines", "null_lines", "broken_lines")
+        out = report if out is None else out.unionByName(report)
+    return out

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wardflow.plans.pipeline import HospitalLoad
 from wardflow.schema import KEYS, RAW_TABLES, columns
+from wardflow.sources.catalog import apply_defaults, missing_columns
 from wardflow.sources.store import COUNTS, TableStore
 
 EVENT_TABLES = ("appointments", "visits", "medical_records", "payments")
@@ -61,3 +63,20 @@ def withdraw_delivery(spark: SparkSession, store: TableStore, table: str, delive
         accepted = outcomes[later].where("status = 'accepted'").select(*columns(table))
         before = accepted if before is None else before.unionByName(accepted)
     store.replace(table, delivery, outcomes)
+
+
+def load_with_defaults(spark: SparkSession, store: TableStore, batches: Mapping[str, DataFrame], now: datetime,
+                       folder: str | None = None) -> DataFrame:
+    """Load batches that leave out columns with a default; ``now`` is the time of the load.
+
+    Parents that ``batches`` lacks come from ``folder`` or the store. Returns what
+    was filled in for each accepted row: table_name, row_id, column_name, value.
+    """
+    load = HospitalLoad(spark, store, folder, {t: apply_defaults(batch, t, now) for t, batch in batches.items()})
+    out = None
+    for table, batch in batches.items():
+        filled = missing_columns(batch, table)
+        rows = load.result(table).accepted.select(F.col(KEYS[table][0]).alias("row_id"), *[F.col(c).cast("string") for c in filled])
+        part = rows.unpivot("row_id", filled, "column_name", "value").select(F.lit(table).alias("table_name"), "row_id", "column_name", "value")
+        out = part if out is None else out.unionByName(part)
+    return out

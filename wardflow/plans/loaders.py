@@ -35,7 +35,7 @@ from wardflow.operators.repair import (
     regenerate_phones, rekey_collisions, remap_many, remap_orphans, suffix_duplicates, with_repairs,
 )
 from wardflow.schema import (
-    GENDERS, KEYS, PAYMENT_METHODS, PAYMENT_STATUSES, SEVERITY_LEVELS, TABLES, columns,
+    GENDERS, KEYS, LENGTHS, RULES, SEVERITY_LEVELS, TABLES, columns,
 )
 
 STATUS = "status"
@@ -69,6 +69,15 @@ class LoadResult:
 
 # ---------------------------------------------------------------- helpers
 
+def broken_rules(table: str) -> list[tuple[str, Column]]:
+    """(reason, condition) for each value rule of the table; the condition holds where a value breaks it."""
+    return [(reason, ~F.expr(rule)) for rule, reason in RULES[table].values()]
+
+
+def too_long(table: str) -> list[tuple[str, Column]]:
+    return [(f"{column} longer than {most}", F.length(column) > most) for column, most in LENGTHS[table].items()]
+
+
 def _outcome_expr(rules) -> Column:
     """First matching (status, reason) of ``rules`` as a struct, or NULL."""
     out = None
@@ -162,14 +171,7 @@ def load_patients(raw: DataFrame, existing: DataFrame | None = None, check: bool
         ("last_name is NULL", c("last_name").isNull()),
         ("age is NULL", c("age").isNull()),
         ("visits_count is NULL", c("visits_count").isNull()),
-        ("first_name longer than 50", F.length("first_name") > 50),
-        ("last_name longer than 50", F.length("last_name") > 50),
-        ("country longer than 50", F.length("country") > 50),
-        ("city longer than 50", F.length("city") > 50),
-        ("age outside 0-120", ~c("age").between(0, 120)),
-        ("height_cm not above 0", c("height_cm") <= 0),
-        ("weight_kg not above 0", c("weight_kg") <= 0),
-        ("visits_count negative", c("visits_count") < 0),
+        *too_long("patients"), *broken_rules("patients"),
     ])
     df = _first_per_key(df, ["patient_id"], REJECTED, "duplicate patient_id")
     df = _skip_stored(df, ["patient_id"], existing)
@@ -227,12 +229,9 @@ def load_departments(raw: DataFrame, doctors: DataFrame, existing: DataFrame | N
     todo = _set_many(todo, [
         ("emergency_support not yes/no", c("emergency_support").isNull()),
         ("department_name is NULL", c("department_name").isNull()),
-        ("max_capacity not above 0", F.coalesce(c("max_capacity") <= 0, F.lit(True))),
-        ("num_staff NULL or negative", F.coalesce(c("num_staff") < 0, F.lit(True))),
-        ("current_occupancy negative", c("current_occupancy") < 0),
-        ("department_name longer than 100", F.length("department_name") > 100),
-        ("department_code longer than 20", F.length("department_code") > 20),
-        ("working_hours longer than 50", F.length("working_hours") > 50),
+        ("max_capacity is NULL", c("max_capacity").isNull()),
+        ("num_staff is NULL", c("num_staff").isNull()),
+        *broken_rules("departments"), *too_long("departments"),
     ], REJECTED)
     ok = remap_orphans(_pending(todo), "head_doctor_id", doctors, "doctor_id", seed=seed,
                        tag="departments.head_doctor_id", include_null=True)
@@ -261,7 +260,7 @@ def load_chronic_diseases(raw: DataFrame, existing: DataFrame | None = None, sta
         df = _set(df.join(names, "_lname", "left"), F.col("_sname"), SKIPPED, "disease_name already stored")
         df = df.drop("_sid", "_sname")
     df = _first_per_key(df, ["_lname"], DROPPED, "duplicate disease_name ignoring case", drop_copies=False)
-    df = _set(df, F.length("disease_name") > 100, REJECTED, "disease_name longer than 100")
+    df = _set_many(df, too_long("chronic_diseases"), REJECTED)
     return _finish("chronic_diseases", [_typed(df, "chronic_diseases")], columns("chronic_diseases"))
 
 
@@ -279,7 +278,7 @@ def load_appointments(raw: DataFrame, doctors: DataFrame, patients: DataFrame,
         ("doctor_id is NULL", c("doctor_id").isNull()),
         ("patient_id is NULL", c("patient_id").isNull()),
         ("appointment_date is NULL", c("appointment_date").isNull()),
-        ("notes longer than 255", F.length("notes") > 255),
+        *too_long("appointments"),
         ("unknown doctor_id", ~c("_doctor_ok")),
         ("unknown patient_id", ~c("_patient_ok")),
     ]).drop("_doctor_ok", "_patient_ok")
@@ -333,8 +332,7 @@ def load_medical_records(raw: DataFrame, patients: DataFrame, doctors: DataFrame
     kept = _pending(df)
     if existing is not None:
         kept = stage(rekey_collisions(kept, "record_id", existing, largest=largest_id), "medical_records-ids")
-    kept = _set_many(kept, [("diagnosis is NULL", c("diagnosis").isNull()),
-                            ("diagnosis longer than 255", F.length("diagnosis") > 255)], REJECTED)
+    kept = _set_many(kept, [("diagnosis is NULL", c("diagnosis").isNull()), *too_long("medical_records")], REJECTED)
     ok = remap_many(_pending(kept), [(fk, parents, fk, f"medical_records.{fk}", False) for fk, parents in
                                      (("patient_id", patients), ("doctor_id", doctors), ("department_id", departments))],
                     seed=seed)
@@ -370,9 +368,7 @@ def select_payment_lines(raw: DataFrame, existing: DataFrame | None = None, tran
         ("payment_status is NULL", c("payment_status").isNull()),
         ("amount is NULL", c("amount").isNull()),
         ("payment_date is NULL", c("payment_date").isNull()),
-        ("unknown method", ~c("method").isin(*PAYMENT_METHODS)),
-        ("unknown payment_status", ~c("payment_status").isin(*PAYMENT_STATUSES)),
-        ("negative amount", c("amount") < 0),
+        *broken_rules("payments"),
     ])
     if order == ("line_no",):
         df = _first_per_key(df, ["payment_id"], DROPPED, "duplicate payment_id")
@@ -417,11 +413,11 @@ def repair_payments(ok: DataFrame, patients: DataFrame, appointments: DataFrame,
 
 def load_payments(raw: DataFrame, patients: DataFrame, appointments: DataFrame, records: DataFrame,
                   departments: DataFrame, existing: DataFrame | None = None, transactions: DataFrame | None = None,
-                  seed: int = 42, stage=passthrough) -> LoadResult:
-    """Normalise and filter, first line per payment, repair keys, unique transactions."""
+                  order: tuple[str, ...] = ("line_no",), seed: int = 42, stage=passthrough) -> LoadResult:
+    """Normalise and filter, first line per payment in ``order``, repair keys, unique transactions."""
     raw = require_columns(raw, ["payment_id", "patient_id", "method", "amount", "payment_date",
                                 "payment_status", "line_no"], TABLES["payments"])
-    lines = stage(select_payment_lines(raw, existing, transactions), "payments-lines")
+    lines = stage(select_payment_lines(raw, existing, transactions, order), "payments-lines")
     ok = repair_payments(_pending(lines), patients, appointments, records, departments, seed)
     return _finish("payments", [_typed(p, "payments") for p in (ok, _settled(lines))], columns("payments"))
 
@@ -497,7 +493,7 @@ def load_doctor_workplaces(raw: DataFrame, doctors: DataFrame, existing: DataFra
                                  ("workplace is NULL", c("workplace").isNull())])
     df = _first_per_key(df, ["doctor_id", "workplace"], DROPPED, "duplicate pair")
     df = df.withColumn("workplace", strip_edges("workplace"))
-    df = _set(df, F.length("workplace") > 100, REJECTED, "workplace longer than 100")
+    df = _set_many(df, too_long("doctor_workplaces"), REJECTED)
     ok = remap_orphans(_pending(df), "doctor_id", doctors, seed=seed, tag="doctor_workplaces.doctor_id")
     ok = suffix_duplicates(stage(ok, "doctor_workplaces-remapped"), "doctor_id", "workplace", existing)
     return _finish("doctor_workplaces", [_typed(p, "doctor_workplaces") for p in (ok, _settled(df))],
@@ -513,8 +509,7 @@ def load_department_equipment(raw: DataFrame, departments: DataFrame, existing:
     df = distinct_lines(raw).withColumn("equipment_name", strip_edges("equipment_name"))
     df = _start(df, drop_rules=[("department_id is NULL", c("department_id").isNull()),
                                 ("equipment_name is NULL", c("equipment_name").isNull())])
-    df = stage(_set(df, F.length("equipment_name") > 100, REJECTED, "equipment_name longer than 100"),
-               "department_equipment-lines")
+    df = stage(_set_many(df, too_long("department_equipment"), REJECTED), "department_equipment-lines")
     ok = remap_orphans(_pending(df), "department_id", departments, seed=seed,
                        tag="department_equipment.department_id")
     ok = suffix_duplicates(stage(ok, "department_equipment-remapped"), "department_id", "equipment_name",

@@ -28,9 +28,7 @@ def valid_payment_lines(raw: DataFrame) -> DataFrame:
         ("payment_status is NULL", c("payment_status").isNull()),
         ("amount is NULL", c("amount").isNull()),
         ("payment_date is NULL", c("payment_date").isNull()),
-        ("unknown method", ~c("method").isin(*L.PAYMENT_METHODS)),
-        ("unknown payment_status", ~c("payment_status").isin(*L.PAYMENT_STATUSES)),
-        ("negative amount", c("amount") < 0),
+        *L.broken_rules("payments"),
     ])
     return df.where(F.col("_st").isNull()).select(*columns(TABLE), "line_no")
 

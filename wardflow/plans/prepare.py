@@ -1,52 +1,66 @@
-"""Analysis-ready copies of the tables.
-
-The disease table is replaced by (patient_id, disease_name) links drawn
-from stored patients and the catalogue, and every payment's department is
-redrawn from the stored departments, as the analysis notebook prepares its
-tables before profiling and export. Draws use the deterministic hash, so
-the prepared tables are reproducible.
-"""
+"""Tables for analysis: found in a database, edited and exported, whatever happens to one of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable, Mapping
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from wardflow.functions.hashing import draw
 from wardflow.operators.numbering import dense_index
 from wardflow.operators.repair import fill_from_parent
+from wardflow.sources.csv_io import write_csv
+
+DISEASES = ("asthma", "diabetes", "hypertension", "arthritis", "epilepsy", "migraine", "psoriasis", "osteoporosis",
+            "glaucoma", "gout", "anaemia", "hepatitis b", "heart failure", "kidney disease", "multiple sclerosis")
+
+
+def sample_links(patients: DataFrame, count: int = 10_000, diseases: tuple[str, ...] = DISEASES, seed: int = 42) -> DataFrame:
+    """``count`` rows of a patient_id of ``patients`` and a disease_name, drawn with repetition."""
+    ids = patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    pool, size = dense_index(ids, ["patient_id"], "place"), ids.select(F.count(F.lit(1))).scalar()
+    names = F.array(*map(F.lit, diseases))
+    drawn = patients.sparkSession.range(count).select(
+        F.pmod(draw(seed, "links:patient", "id"), size).alias("place"),
+        F.get(names, F.pmod(draw(seed, "links:disease", "id"), F.lit(len(diseases))).cast("int")).alias("disease_name"))
+    return drawn.join(pool, "place").select("patient_id", "disease_name")
 
 
-def sample_links(patients: DataFrame, diseases: DataFrame, seed: int = 42) -> DataFrame:
-    """Draw (patient_id, disease_name) pairs with replacement.
+def analysis_edits(table: Callable[[str], DataFrame], key: str = "line_no") -> dict[str, Callable[[], DataFrame] | None]:
+    """What the analysis changes: new disease links, none of the old ones, and a department for every payment.
 
-    One link per stored patient row; each link draws a patient and a
-    disease by hash from densely numbered pools. The links are produced
-    where the patient rows are, so the work grows with the patient table
-    and never with a product of the two tables.
+    ``table`` gives a table by name and ``key`` names the column that tells payments apart.
     """
-    pats = dense_index(patients.select("patient_id").distinct(), ["patient_id"], "_pi")
-    dis = dense_index(diseases.select("disease_name").distinct(), ["disease_name"], "_di")
-    n_p = pats.select(F.count(F.lit(1))).scalar()
-    n_d = dis.select(F.count(F.lit(1))).scalar()
-    ids = patients.select(F.col("patient_id").alias("link"))
-    picks = ids.select("link", F.pmod(draw(seed, "links:patient", "link"), n_p).alias("_pi"),
-                       F.pmod(draw(seed, "links:disease", "link"), n_d).alias("_di"))
-    # The disease pool is the catalogue, reference data of fixed size.
-    return (picks.join(pats, "_pi", "inner").join(F.broadcast(dis), "_di", "inner")
-            .select("patient_id", "disease_name"))
-
-
-def prepare_tables(load) -> dict[str, DataFrame]:
-    """The loaded tables with links in place of the catalogue and redrawn departments."""
-    tables = {
-        "patients": load.patients.accepted, "doctors": load.doctors.accepted,
-        "departments": load.departments.accepted, "appointments": load.appointments.accepted,
-        "visits": load.visits.accepted, "medical_records": load.medical_records.accepted,
-        "doctor_department": load.doctor_department.accepted, "doctor_phones": load.doctor_phones.accepted,
-        "department_equipment": load.department_equipment.accepted,
+    return {
+        "chronic_diseases": lambda: sample_links(table("patients")),
+        "patient_chronic_diseases": None,
+        "payments": lambda: fill_from_parent(table("payments"), "department_id", table("departments"), tag="prepare:department_id", row_keys=(key,)),
     }
-    tables["chronic_diseases"] = sample_links(load.patients.accepted, load.chronic_diseases.accepted)
-    pays = load.payments.accepted.withColumn("line_no", F.col("payment_id"))
-    tables["payments"] = fill_from_parent(pays, "department_id", load.departments.accepted,
-                                          tag="prepare:department_id").drop("line_no")
-    return tables
+
+
+def export_database(spark: SparkSession, database: str, folder: str,
+                    edits: Mapping[str, Callable[[], DataFrame] | None]) -> DataFrame:
+    """Export every table that the catalog lists for ``database`` as a CSV folder with a header.
+
+    ``edits`` replaces tables by name; None removes one. Each table is read once,
+    counted on its way to the file. One that can't be read is reported and stops
+    nothing. Returns table_name, status (exported, removed or failed), and rows,
+    columns and null_cells of the exported table.
+    """
+    report = []
+    for name in sorted(t.name for t in spark.catalog.listTables(database)):
+        if name in edits and edits[name] is None:
+            report.append((name, "removed", None, None, None))
+            continue
+        try:
+            rows = edits[name]() if name in edits else spark.table(f"{database}.{name}")
+            empty = [F.col(f"`{c}`").isNull().cast("long") for c in rows.columns]
+            seen = Observation()
+            cells = F.coalesce(F.sum(sum(empty[1:], empty[0])), F.lit(0))
+            write_csv(rows.observe(seen, F.count(F.lit(1)).alias("rows"), cells.alias("null_cells")), f"{folder.rstrip('/')}/{name}")
+            report.append((name, "exported", seen.get["rows"], len(rows.columns), seen.get["null_cells"]))
+        except (PySparkException, Py4JJavaError):  # a read that fails in a task comes as the latter
+            report.append((name, "failed", None, None, None))
+    return spark.createDataFrame(report, "table_name string, status string, rows long, columns int, null_cells long")

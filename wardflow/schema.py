@@ -88,3 +88,56 @@ def columns(table: str) -> list[str]:
 def ddl(table: str) -> str:
     """Column list for CREATE TABLE."""
     return ", ".join(f"{c} {t}" for c, t in TABLES[table].items())
+
+
+def _among(column: str, values: tuple[str, ...]) -> str:
+    return f"{column} IN ({', '.join(repr(v) for v in values)})"
+
+
+# What a value must meet, as SQL, and what to call it if it does not. NULL meets every rule.
+RULES: dict[str, dict[str, tuple[str, str]]] = {
+    "patients": {
+        "gender": (_among("gender", GENDERS), "gender not male or female"),
+        "age": ("age BETWEEN 0 AND 120", "age outside 0-120"),
+        "height_cm": ("height_cm > 0", "height_cm not above 0"),
+        "weight_kg": ("weight_kg > 0", "weight_kg not above 0"),
+        "visits_count": ("visits_count >= 0", "visits_count negative"),
+    },
+    "departments": {
+        "max_capacity": ("max_capacity > 0", "max_capacity not above 0"),
+        "current_occupancy": ("current_occupancy >= 0", "current_occupancy negative"),
+        "num_staff": ("num_staff >= 0", "num_staff negative"),
+    },
+    "medical_records": {
+        "severity_level": (_among("severity_level", SEVERITY_LEVELS), "unknown severity_level"),
+        "prescription_cost": ("prescription_cost >= 0", "prescription_cost negative"),
+    },
+    "payments": {
+        "method": (_among("method", PAYMENT_METHODS), "unknown method"),
+        "payment_status": (_among("payment_status", PAYMENT_STATUSES), "unknown payment_status"),
+        "amount": ("amount >= 0", "negative amount"),
+    },
+    "doctor_department": {"workload_hours_week": ("workload_hours_week >= 0", "workload_hours_week negative")},
+    "doctor_phones": {"phone": (r"phone RLIKE r'\A[0-9]{11}\z'", "phone is not 11 digits")},
+}
+# Columns of the rules whose words count whatever their case and the space around them.
+WORDS = ("gender", "severity_level", "method", "payment_status")
+
+# The most characters that a text may have.
+LENGTHS: dict[str, dict[str, int]] = {
+    "patients": {"first_name": 50, "last_name": 50, "country": 50, "city": 50},
+    "departments": {"department_name": 100, "department_code": 20, "working_hours": 50},
+    "chronic_diseases": {"disease_name": 100},
+    "appointments": {"notes": 255},
+    "medical_records": {"diagnosis": 255},
+    "doctor_workplaces": {"workplace": 100},
+    "department_equipment": {"equipment_name": 100},
+}
+
+# Values of columns that a batch leaves out (not of NULLs), as SQL over the load time ``now``.
+DEFAULTS: dict[str, dict[str, str]] = {
+    "patients": {"visits_count": "0"},
+    "departments": {"current_occupancy": "0", "emergency_support": "false"},
+    "medical_records": {"record_date": "to_date(now)"},
+    "payments": {"payment_date": "now"},
+}

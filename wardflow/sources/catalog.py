@@ -1,87 +1,41 @@
-"""Stored tables: creation, appends and reads by location."""
+"""The typed tables of a hospital database, and defaults of columns that a batch leaves out."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wardflow.schema import KEYS, TABLES, ddl
-
-# Column rules of the stored tables, as SQL conditions a valid row meets.
-# Parquet enforces none of them; the loaders check them and these texts
-# document the checks next to the schema.
-RULES: dict[str, list[str]] = {
-    "patients": ["gender IN ('male', 'female')", "age BETWEEN 0 AND 120", "height_cm > 0", "weight_kg > 0",
-                 "visits_count >= 0", "length(first_name) <= 50", "length(last_name) <= 50",
-                 "length(country) <= 50", "length(city) <= 50"],
-    "departments": ["current_occupancy >= 0", "max_capacity > 0", "num_staff >= 0",
-                    "length(department_name) <= 100", "length(department_code) <= 20",
-                    "length(working_hours) <= 50"],
-    "chronic_diseases": ["length(disease_name) <= 100"],
-    "appointments": ["length(notes) <= 255"],
-    "medical_records": ["severity_level IN ('low', 'moderate', 'high', 'critical')",
-                        "prescription_cost >= 0", "length(diagnosis) <= 255"],
-    "payments": ["method IN ('cash', 'credit_card', 'debit_card', 'insurance', 'online')",
-                 "payment_status IN ('pending', 'completed', 'failed', 'refunded')", "amount >= 0"],
-    "doctor_department": ["workload_hours_week >= 0"],
-    "doctor_phones": ["phone RLIKE '^[0-9]{11}$'"],
-    "patient_phones": ["phone RLIKE '^[0-9]{11}$'"],
-    "doctor_workplaces": ["length(workplace) <= 100"],
-    "department_equipment": ["length(equipment_name) <= 100"],
-}
-
-# Values filled in when a loader omits the column entirely (not for NULLs).
-DEFAULTS: dict[str, dict[str, str]] = {
-    "patients": {"visits_count": "0"},
-    "departments": {"current_occupancy": "0", "emergency_support": "false"},
-    "medical_records": {"record_date": "current_date()"},
-    "payments": {"payment_date": "current_timestamp()"},
-}
+from wardflow.schema import DEFAULTS, KEYS, LENGTHS, RULES, TABLES, ddl
 
 
 def create_tables(spark: SparkSession, database: str, location: str,
                   tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
     """Create the database and one typed Parquet table per name, if absent.
 
-    Returns one row per table with its key, rules and defaults, as created.
+    Returns one row per table with its key, rules and defaults. Parquet enforces
+    none of the rules; the loaders do.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     rows = []
     for name in tables:
         path = f"{location.rstrip('/')}/{name}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl(name)}) USING parquet LOCATION '{path}'")
-        rows.append((name, ", ".join(KEYS[name]), "; ".join(RULES.get(name, [])),
+        rules = [rule for rule, _ in RULES.get(name, {}).values()] + [f"length({c}) <= {n}" for c, n in LENGTHS.get(name, {}).items()]
+        rows.append((name, ", ".join(KEYS[name]), "; ".join(rules),
                      ", ".join(f"{c} = {v}" for c, v in DEFAULTS.get(name, {}).items()), len(TABLES[name])))
     return spark.createDataFrame(rows, "table_name string, primary_key string, rules string, defaults string, "
                                        "columns int")
 
 
-def apply_defaults(df: DataFrame, table: str) -> DataFrame:
-    """Add omitted columns with their defaults; explicit NULLs stay NULL."""
-    fill = {c: F.expr(v).cast(TABLES[table][c]) for c, v in DEFAULTS.get(table, {}).items() if c not in df.columns}
-    return df.withColumns(fill) if fill else df
-
-
-def check_rules(df: DataFrame, table: str) -> DataFrame:
-    """Rows violating a column rule, with the first failing rule (NULL results pass)."""
-    cond = None
-    for rule in RULES.get(table, []):
-        failing = ~F.coalesce(F.expr(rule), F.lit(True))
-        cond = F.when(failing, F.lit(rule)) if cond is None else cond.when(failing, F.lit(rule))
-    if cond is None:
-        return df.limit(0).withColumn("violated_rule", F.lit(None).cast("string"))
-    return df.withColumn("violated_rule", cond).where(F.col("violated_rule").isNotNull())
-
-
-def append_table(df: DataFrame, path: str) -> int:
-    """Append rows to the Parquet table at ``path``; returns the rows written."""
-    from pyspark.sql import Observation
-    obs = Observation("append")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+def missing_columns(batch: DataFrame, table: str) -> list[str]:
+    """Columns with a default that the batch does not have at all."""
+    return [c for c in DEFAULTS.get(table, {}) if c not in batch.columns]
 
 
-def read_table(spark: SparkSession, path: str, columns: Iterable[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def apply_defaults(batch: DataFrame, table: str, now: datetime) -> DataFrame:
+    """Add columns that the batch leaves out with their defaults; NULLs in columns it has stay NULL."""
+    moment = batch.withColumn("now", F.lit(now).cast("timestamp_ntz"))
+    fill = {c: F.expr(DEFAULTS[table][c]).cast(TABLES[table][c]) for c in missing_columns(batch, table)}
+    return moment.withColumns(fill).drop("now")

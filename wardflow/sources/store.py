@@ -65,13 +65,13 @@ class TableStore:
         self._entries += rows
 
     def _write(self, table: str, delivery: str, outcome: DataFrame) -> dict:
-        folder = f"{self.root}/{table}/{delivery}-{uuid.uuid4().hex}"
+        folder = f"{delivery}-{uuid.uuid4().hex}"
         seen = Observation()
-        outcome.observe(seen, *_counts(KEYS[table][0])).write.partitionBy("status").parquet(f"{folder}/lines")
+        outcome.observe(seen, *_counts(KEYS[table][0])).write.partitionBy("status").parquet(f"{self.root}/{table}/lines/folder={folder}")
         if table in INDEXED:
             ids = self._lines(table, [folder]).where("status = 'accepted'").select(F.col(KEYS[table][0]).alias("id"))
             bucket = F.floor(F.col("id") / BUCKET_IDS).alias("bucket")
-            ids.select("id", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/ids")
+            ids.select("id", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{table}/ids/folder={folder}")
         return {"delivery": delivery, "folder": folder, **seen.get}
 
     def append(self, table: str, delivery: str, outcome: DataFrame) -> None:
@@ -91,17 +91,16 @@ class TableStore:
     def holds(self, table: str, delivery: str) -> bool:
         return any(e["delivery"] == delivery for e in self.log(table))
 
-    def _lines(self, table: str, folders: list[str]) -> DataFrame:
-        schema = f"line_no bigint, reason string, _repairs array<string>, {ddl(table)}, status string"
-        parts = [self.spark.read.schema(schema).parquet(f"{folder}/lines") for folder in folders]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+    def _read(self, table: str, part: str, folders: Iterable[str], schema: str) -> DataFrame:
+        base = f"{self.root}/{table}/{part}"
+        return self.spark.read.schema(f"{schema}, folder string").option("basePath", base).parquet(*[f"{base}/folder={f}" for f in folders]).drop("folder")
 
-    def outcome(self, table: str, delivery: str) -> DataFrame:
-        """All lines of one delivery with their status, reason and repairs."""
-        return self._lines(table, [e["folder"] for e in self.log(table) if e["delivery"] == delivery])
+    def _lines(self, table: str, folders: Iterable[str]) -> DataFrame:
+        return self._read(table, "lines", folders, f"line_no bigint, reason string, _repairs array<string>, {ddl(table)}, status string")
+
+    def outcome(self, table: str, delivery: str | None = None) -> DataFrame:
+        """All lines of one delivery, or of all, with their status, reason and repairs."""
+        return self._lines(table, [e["folder"] for e in self.log(table) if delivery in (None, e["delivery"])])
 
     def rows(self, table: str, deliveries: Iterable[str] | None = None) -> DataFrame | None:
         """The stored rows, of all deliveries or of those named; None if there is no delivery."""
@@ -117,12 +116,8 @@ class TableStore:
         key = KEYS[table][0]
         # One value for each bucket: few, since ids are given out in a row.
         touched = [r[0] for r in lines.where(F.col(key).isNotNull()).select(F.floor(F.col(key) / BUCKET_IDS)).distinct().collect()]
-        ids = None
-        for entry in entries:
-            part = self.spark.read.schema("id bigint, bucket bigint").parquet(f"{entry['folder']}/ids")
-            part = part.where(F.col("bucket").isin(touched)).select(F.col("id").alias(key))
-            ids = part if ids is None else ids.unionByName(part)
-        return ids
+        ids = self._read(table, "ids", [entry["folder"] for entry in entries], "id bigint, bucket bigint")
+        return ids.where(F.col("bucket").isin(touched)).select(F.col("id").alias(key))
 
     def largest_id(self, table: str) -> int | None:
         return max((e["largest_id"] for e in self.log(table) if e["largest_id"] is not None), default=None)

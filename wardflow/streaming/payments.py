@@ -1,98 +1,70 @@
 """Ingest payment lines as they arrive, with the batch loader's rules.
 
 The source is a folder of Parquet files that receives payment lines in
-``received_at`` order. Each micro-batch runs the payment loader's steps
-against the rows already stored: "first line per payment" and "earlier
-transaction id" follow (received_at, line_no), and a redelivered line finds
-its payment already stored, so it never adds a row.
+``received_at`` order. Each micro-batch is a delivery to the stored payments
+table, loaded on top of the rows already there: "first line per payment" and
+"earlier transaction id" follow (received_at, line_no).
 
-Exactly-once without deleting anything: a micro-batch writes its rows to
-``<target>/data/batch_id=<n>/attempt=<uuid>`` and then a commit marker to
-``<target>/_commits``. A batch replayed after its commit changes nothing; one
-that stopped before it writes a new attempt, and readers take only committed
-attempts.
+The store takes a delivery once and only when it is complete. So a batch that is
+replayed after a stop changes nothing, and one that was cut off is done again.
 
 A payment is decided by its first valid line. If that line is rejected because
-its transaction id is taken, the payment id is remembered with the rejected
-lines, so that a later batch treats further lines as one batch would.
+its transaction id is taken, later lines of the payment are turned away too.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
+from wardflow.operators.staging import Stager
 from wardflow.plans import loaders as L
 from wardflow.schema import ddl
+from wardflow.sources.store import TableStore
 
-STORED_COLUMNS = L.columns("payments") + ["received_at", "line_no"]
+TABLE = "payments"
 
 
-def committed_rows(spark: SparkSession, target: str, part: str = "data") -> DataFrame | None:
-    """Rows of one committed attempt per micro-batch, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(f"{target}/_commits")
-        rows = spark.read.parquet(f"{target}/{part}")
-    except AnalysisException:
-        return None
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+def store_batches(spark: SparkSession, target: str, parents: dict[str, DataFrame]) -> Callable[[DataFrame, int], None]:
+    """What to do with each micro-batch: load it into the payments table below ``target``."""
+    store = TableStore(spark, target)
 
-
-def is_committed(spark: SparkSession, target: str, batch_id: int) -> bool:
-    try:
-        return not spark.read.parquet(f"{target}/_commits").where(F.col("batch_id") == batch_id).isEmpty()
-    except AnalysisException:
-        return False
-
-
-def decided_payments(spark: SparkSession, target: str) -> DataFrame | None:
-    """Payment ids that earlier batches settled, with the transaction ids in use."""
-    stored = committed_rows(spark, target)
-    if stored is None:
-        return None
-    refused = committed_rows(spark, target, "rejected").where(F.col("status") == L.REJECTED)
-    return stored.select("payment_id", "transaction_id").unionByName(
-        refused.select("payment_id", F.lit(None).cast("string").alias("transaction_id")))
-
-
-def _process(spark: SparkSession, target: str, parents: dict[str, DataFrame], seed: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(spark, target, batch_id):
+        delivery = f"batch-{batch_id}"
+        if store.holds(TABLE, delivery):
             return
-        decided = decided_payments(spark, target)
-        lines = L.select_payment_lines(batch, decided, decided, order=("received_at", "line_no"))
-        ok = lines.where(F.col("_st").isNull())
-        ok = L.repair_payments(ok, parents["patients"], parents["appointments"], parents["medical_records"],
-                               parents["departments"], seed)
-        attempt = uuid.uuid4().hex
-        (ok.select(*STORED_COLUMNS).write.parquet(f"{target}/data/batch_id={batch_id}/attempt={attempt}"))
-        rejected = lines.where(F.col("_st").isNotNull()).select(
-            "line_no", "payment_id", F.col("_st")["status"].alias("status"), F.col("_st")["reason"].alias("reason"))
-        rejected.write.parquet(f"{target}/rejected/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string").write.mode("append") \
-            .parquet(f"{target}/_commits")
+        stage = Stager(spark)
+        lines = stage(batch, "arrived")
+        decided = taken = None
+        if store.log(TABLE):
+            refused = store.outcome(TABLE).where(F.col("status") == L.REJECTED).select("payment_id")
+            decided = store.ids_near(TABLE, lines).unionByName(refused)
+            taken = store.rows(TABLE).select("transaction_id")
+        result = L.load_payments(lines, parents["patients"], parents["appointments"], parents["medical_records"], parents["departments"],
+                                 decided, taken, order=("received_at", "line_no"), stage=stage)
+        store.append(TABLE, delivery, result.outcome)
     return run
 
 
 def ingest_payments(spark: SparkSession, source: str, schema: StructType, parents: dict[str, DataFrame],
-                    target: str, checkpoint: str, seed: int = 42, files_per_batch: int = 1,
-                    available_now: bool = True):
-    """Start (and, with ``available_now``, finish) the ingest stream; returns the query."""
+                    target: str, checkpoint: str, files_per_batch: int = 1,
+                    available_now: bool = True, interval: str = "0 seconds"):
+    """Start the ingest stream and return its query.
+
+    With ``available_now`` it ends when all lines that have arrived are stored;
+    otherwise it runs on, looking for new ones every ``interval``.
+    """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    writer = stream.writeStream.foreachBatch(_process(spark, target, parents, seed)) \
+    writer = stream.writeStream.foreachBatch(store_batches(spark, target, parents)) \
         .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def stored_payments(spark: SparkSession, target: str) -> DataFrame:
-    """The ingested payments table, in the stored payments layout."""
-    rows = committed_rows(spark, target)
-    if rows is None:
-        return spark.createDataFrame([], ddl("payments"))
-    return rows.select(*L.columns("payments"))
+    """The ingested payments table as it is now."""
+    rows = TableStore(spark, target).rows(TABLE)
+    return spark.createDataFrame([], ddl(TABLE)) if rows is None else rows
