@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wardflow.llm.text import text_key
+from wardflow.llm.text import own_columns, text_key, with_row
 from wardflow.operators.staging import Stager
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -144,14 +144,15 @@ def row_key() -> Column:
 
 
 def mix_documents(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 17) -> DataFrame:
-    """``documents`` as the mix takes them, each row as often as :func:`plan_mix` says, in shuffled order within shards."""
-    columns = documents.columns
+    """``documents`` as the mix takes them, each row as often as :func:`plan_mix` says, in shuffled order within shards.
+
+    Rows whose text is null or has no word are left out, as a mix counts words. All columns stay.
+    """
     # Equal rows share a key and a plan, up to where the last round ends among them.
-    taken = plan_mix(documents, weights, seed).groupBy("row_key").agg(F.array_sort(F.collect_list("copies")).alias("_plans"))
-    keyed = documents.withColumn("_key", row_key())
-    same_rows = Window.partitionBy("_key").orderBy(F.lit(1))
-    return (keyed.join(taken, keyed["_key"] == taken["row_key"])
-            .withColumn("_copies", F.get("_plans", F.row_number().over(same_rows) - 1))
-            .withColumn("_shard", F.explode("_copies"))
-            .repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed + 1), "_key"))
-            .select(*columns))
+    taken = plan_mix(documents, weights, seed).groupBy("row_key").agg(F.array_sort(F.collect_list("copies")).alias("plans"))
+    same_rows = Window.partitionBy("row_key").orderBy(F.lit(1))
+    return (with_row(documents, row_key().alias("row_key")).join(taken, "row_key")
+            .withColumn("copies", F.get("plans", F.row_number().over(same_rows) - 1))
+            .withColumn("shard", F.explode("copies"))
+            .repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 1), "row_key"))
+            .select(*own_columns(documents.columns)))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardflow.llm.components import connected_components, local_components
-from wardflow.llm.text import text_key, text_of, texts_of
+from wardflow.llm.text import own_columns, text_key, text_of, texts_of, with_row
 from wardflow.operators.staging import Stager
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
@@ -261,10 +261,13 @@ def _row_name(key: Column, doc_id: str) -> Column:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each class of near duplicates, that of the smallest doc_id; all columns stay."""
+    """``documents`` with one row of each class of near duplicates, that of the smallest doc_id; all columns stay.
+
+    Null texts count as empty ones, so one of all null and empty texts stays.
+    """
     _, found = _classify_texts(documents)
     # Copies of a text differ in their ids, so a text that fills a third of the table is dealt over all tasks.
-    firsts = found.where("has_first").select(_row_name(F.col("key"), "class_id").alias("_row_name"))
-    kept = documents.withColumn("_row_name", _row_name(text_key(), "doc_id")).join(firsts, "_row_name")
-    again = Window.partitionBy("_row_name").orderBy(F.lit(1))  # rows that repeat both id and text
-    return kept.withColumn("_row_n", F.row_number().over(again)).where("_row_n = 1").select(*documents.columns)
+    firsts = found.where("has_first").select(_row_name(F.col("key"), "class_id").alias("name"))
+    kept = with_row(documents, _row_name(text_key(), "doc_id").alias("name")).join(firsts, "name")
+    again = Window.partitionBy("name").orderBy(F.lit(1))  # rows that repeat both id and text
+    return kept.withColumn("n", F.row_number().over(again)).where("n = 1").select(*own_columns(documents.columns))

@@ -22,12 +22,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wardflow.llm.text import text_key, text_of
+from wardflow.llm.text import own_columns, row_count, text_key, text_of, with_row
 from wardflow.operators.staging import Stager
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-#: Documents of a block, and the least that an estimate needs.
+#: Documents of a block, and the least that a language and source need for an estimate of their own.
 BLOCK_ROWS, LEAST_ROWS = 2000, 100
+#: Population of the documents whose language is too rare for one of its own.
+REST = "rest"
+#: The least that any estimate rests on: four documents for each feature.
+FEWEST_ROWS = 28
 #: Share of a block that the estimate rests on.
 CORE_SHARE = 0.75
 #: Share of normally distributed documents beyond the cut-off.
@@ -127,8 +131,8 @@ def _estimate_block(block: pd.DataFrame) -> pd.DataFrame:
     floor = np.array(list(FEATURES.values()))
     x = np.stack(block["features"].to_numpy())
     x = x[np.lexsort(x.T)]  # the same estimate in whatever order rows arrive
-    if len(x) < LEAST_ROWS // 2:  # a block that chance left nearly empty
-        return pd.DataFrame({"population": [], "estimate": []})
+    if len(x) < FEWEST_ROWS:  # a very small table, or a block that chance left nearly empty
+        return pd.DataFrame({"population": [], "estimate": []}, dtype=object)
     centre, cov = minimum_covariance(x, floor)
     return pd.DataFrame({"population": [block["population"].iloc[0]], "estimate": [np.concatenate([centre, cov.ravel()])]})
 
@@ -148,6 +152,12 @@ def _distance(features: pd.Series, estimate: pd.Series) -> pd.Series:
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Statistics and verdict for each row of ``documents`` (doc_id, text, lang, source).
 
+    A document is compared with those of its language and source; small groups
+    are joined by language, then over all languages, and if even these number
+    less than LEAST_ROWS, their documents are compared with all documents of the
+    table. Only if the whole table has less than FEWEST_ROWS documents that pass
+    the base rules is there nothing to compare with, and these are kept.
+
     A null text has no words and fails; null languages and sources are groups
     of their own; repeated rows are judged alike; other columns are ignored.
     Returns doc_id, the counts, ``base_failed``, ``kept``, ``distance`` and
@@ -169,13 +179,16 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     # One row for each language and source from here on.
     groups = groups.withColumn("pool", F.sum(F.when(small, n)).over(Window.partitionBy("lang")))
     groups = groups.select("group", "n", F.when(~small, F.col("group")).when(
-        F.col("pool") >= LEAST_ROWS, F.to_json(F.struct("lang"))).otherwise("rest").alias("population"))
+        F.col("pool") >= LEAST_ROWS, F.to_json(F.struct("lang"))).otherwise(REST).alias("population"))
     size = F.sum("n").over(Window.partitionBy("population"))
     groups = stage(groups.select("group", "population", size.alias("size")), "groups")
 
     block = F.pmod(F.xxhash64("doc_id", "row_key"), F.ceil(F.col("size") / BLOCK_ROWS))
-    blocks = (usual.join(groups.where(F.col("size") >= LEAST_ROWS), "group")
-              .select("population", block.alias("block"), "features")
+    members = usual.join(groups.where(F.col("size") >= LEAST_ROWS), "group").select("population", block.alias("block"), "features")
+    if not groups.where(F.col("size") < LEAST_ROWS).isEmpty():
+        everyone = usual.withColumn("size", F.lit(row_count(usual)))
+        members = members.unionByName(everyone.select(F.lit(REST).alias("population"), block.alias("block"), "features"))
+    blocks = (members
               .groupBy("population", "block").applyInPandas(_estimate_block, "population string, estimate array<double>"))
     means = (blocks.select("population", F.posexplode("estimate")).groupBy("population", "pos").agg(F.avg("col").alias("mean"))
              .groupBy("population").agg(F.sort_array(F.collect_list(F.struct("pos", "mean"))).alias("all"))
@@ -195,6 +208,6 @@ def row_key():
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that :func:`judge_documents` rejects; all columns stay."""
-    rejected = judge_documents(documents).where(~F.col("kept")).select(F.col("row_key").alias("_rejected")).distinct()
-    return documents.join(rejected, row_key() == F.col("_rejected"), "left_anti")
+    """``documents`` without those that :func:`judge_documents` rejects, null texts among them; all columns stay."""
+    rejected = judge_documents(documents).where(~F.col("kept")).select("row_key").distinct()
+    return with_row(documents, row_key().alias("row_key")).join(rejected, "row_key", "left_anti").select(*own_columns(documents.columns))

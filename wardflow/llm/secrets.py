@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wardflow.llm.text import text_of
+from wardflow.llm.text import own_columns, text_of, with_row
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
@@ -34,7 +34,9 @@ HEX_CLASS, HEX_BITS, ANY_BITS = r"^[0-9A-Fa-f]+$", 2.9, 3.7
 WORD_CASE = r"(?!.*[a-z][A-Z](?![a-z]))(?!.*([A-Z][a-z]){4}(?![a-z]))"
 #: Runs that look random but are not secret: words or digits alone, words and
 #: numbers joined by signs, UUIDs, alphabets, and keys of documentation.
-ALLOWED = (rf"^{WORD_CASE}[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$", rf"^{WORD_CASE}([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))+$",
+ALLOWED = (rf"^{WORD_CASE}[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$",
+           # No repeated group here: on long runs it would use up the stack.
+           rf"^{WORD_CASE}(?!.*(?:[A-Za-z][0-9]|[0-9][A-Za-z]))[A-Za-z0-9](?:[A-Za-z0-9+/_=-]*[A-Za-z0-9])?$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)abcdefghij|0123456789|example")
 
 SPANS = "array<struct<start:int,kind:int,end:int,hit:string,value:string>>"
@@ -136,8 +138,7 @@ def report_secrets(documents: DataFrame) -> DataFrame:
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``documents`` with every finding replaced by ``mask`` in the text; null texts stay null."""
-    columns = documents.columns
+    """``documents`` with every finding replaced by ``mask`` in the text; null texts stay null, all other columns stay."""
     text = F.col("text")
 
     def hide(s: Column, span: Column) -> Column:
@@ -147,5 +148,5 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     hidden = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), hide,
                          lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
-    found = find_secrets(documents).withColumn("text", F.when(F.size("_spans") > 0, hidden).otherwise(text))
-    return found.select(*columns)
+    masked = F.when(F.size("_spans") > 0, hidden).otherwise(text)
+    return find_secrets(with_row(documents, "text")).select(*own_columns(documents.columns, masked))

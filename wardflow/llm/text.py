@@ -32,6 +32,16 @@ def load_tokenizer(content: str):
     return Tokenizer.from_str(content)
 
 
+def with_row(documents: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` next to ``row``, which holds all of a document's own, whatever their names."""
+    return documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), *columns)
+
+
+def own_columns(columns: list[str], text: Column | None = None) -> list[Column]:
+    """The columns that :func:`with_row` put away, with another ``text`` if given."""
+    return [(text if text is not None and c == "text" else F.col("row").getField(c)).alias(c) for c in columns]
+
+
 def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).head()[0]
 
