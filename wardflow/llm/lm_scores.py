@@ -29,8 +29,9 @@ from wardflow.llm.token_counts import pre_tokens
 from wardflow.operators.staging import Stager
 
 SIDE, HIDDEN = 4, 32
-#: A class ends at this share of all tokens, or at this many different ones.
-CLASS_SHARE, CLASS_TOKENS = 1 / 48, 2048
+#: A class ends at this share of all tokens, or at this many different ones. Tokens
+#: that the corpus lacks are one class: its width costs nothing, as none is looked for.
+CLASS_SHARE, CLASS_TOKENS = 1 / 48, 256
 ROUNDS, PART_TOKENS, RATE = 4, 8_000_000, 0.1
 #: Tokens that a step of training and of scoring looks at.
 STEP_TOKENS, SCORE_TOKENS = 8192, 32_768
@@ -62,11 +63,14 @@ def _tokenize(content: str):
                     ids.append(pack(tokenizer.encode(text, add_special_tokens=False)))
                     continue
                 found = pre_tokens(text, tokenizer)
-                if len(known) >= KNOWN_PIECES:
-                    known.clear()
-                new = list({p for p in found if p not in known})
-                known.update(zip(new, map(pack, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-                ids.append(b"".join(map(known.__getitem__, found)))
+                try:
+                    ids.append(b"".join(map(known.__getitem__, found)))
+                except KeyError:
+                    if len(known) >= KNOWN_PIECES:
+                        known.clear()
+                    new = list(set(found).difference(known))
+                    known.update(zip(new, map(pack, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                    ids.append(b"".join(map(known.__getitem__, found)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_bytes", "ids"])
     return run
 
@@ -119,12 +123,14 @@ class TokenNetwork:
         self.rank = np.empty(n, "i4")
         self.rank[order] = np.arange(n)
         share = (counts[order] + 0.1) / (counts.sum() + 0.1 * n)
-        starts, held = [0], 0.0
-        for at, part in enumerate(share.tolist()):
+        starts, held, used = [0], 0.0, int(np.count_nonzero(counts))
+        for at, part in enumerate(share[:used].tolist()):
             if at > starts[-1] and (held + part > CLASS_SHARE or at - starts[-1] >= CLASS_TOKENS):
                 starts.append(at)
                 held = 0.0
             held += part
+        if 0 < used < n:
+            starts.append(used)
         self.starts = np.array([*starts, n])
         # The end of a text is in no class; it is never predicted.
         self.class_of = np.append(np.repeat(np.arange(len(starts)), np.diff(self.starts)), len(starts)).astype("<u2")
@@ -223,18 +229,21 @@ def _train_part(network: TokenNetwork, passes: int, turn: int):
         if any(texts):
             ids = network.joined(texts)
             network.train(ids, passes, turn, RATE)
-            rows = np.column_stack([network.table, network.slopes, network.seen(ids)]).astype("<f4")
-            pieces = {at // SLICE: rows[at:at + SLICE].tobytes() for at in range(0, len(rows), SLICE) if rows[at:at + SLICE, -1].any()}
+            seen = network.seen(ids)
+            trained = np.flatnonzero(seen)  # only these rows travel, each with its place in the slice
+            rows = np.column_stack([trained % SLICE, network.table[trained], network.slopes[trained], seen[trained]]).astype("<f4")
+            slices, starts = np.unique(trained // SLICE, return_index=True)
+            pieces = {int(at): part.tobytes() for at, part in zip(slices, np.split(rows, starts[1:]))}
             yield pa.RecordBatch.from_arrays([pa.array(pieces.keys(), pa.int32()), pa.array(pieces.values(), pa.binary())], ["slice", "rows"])
     return run
 
 
 def _average(table: pa.Table) -> pa.Table:
     """Mean of a slice's rows over all parts, each counting as much as it was trained there."""
-    total = 0.0
+    total = np.zeros((SLICE, HIDDEN + 2))
     for part in table.column("rows"):
-        rows = np.frombuffer(part.as_py(), "<f4").reshape(-1, HIDDEN + 2).astype("f8")
-        total = total + np.column_stack([rows[:, :-1] * rows[:, -1:], rows[:, -1]])
+        rows = np.frombuffer(part.as_py(), "<f4").reshape(-1, HIDDEN + 3).astype("f8")
+        total[rows[:, 0].astype(int)] += np.column_stack([rows[:, 1:-1] * rows[:, -1:], rows[:, -1]])
     total[:, :-1] /= np.maximum(total[:, -1:], 1)
     return pa.table({"slice": table.column("slice")[:1], "rows": pa.array([total.astype("<f4").tobytes()])})
 
@@ -251,8 +260,9 @@ def _train(tokens: DataFrame, content: str) -> TokenNetwork:
     passes = min(10, max(1, LEAST_TOKENS // max(total, 1)))
     # Dealt by row, so that copies of one text spread and each part is a fair sample.
     dealt = tokens.select("ids", F.xxhash64(F.monotonically_increasing_id()).alias("deal"))
+    size = -(-parts // rounds)
     for turn in range(rounds):
-        mine = dealt.where(F.pmod("deal", F.lit(rounds)) == turn).repartition(-(-parts // rounds), F.xxhash64("deal"))
+        mine = dealt.where(F.pmod("deal", F.lit(rounds)) == turn).repartition(size)
         trained = mine.select("ids").mapInArrow(_train_part(network, passes, turn), "slice int, rows binary")
         for at, rows in trained.groupBy("slice").applyInArrow(_average, "slice int, rows binary").collect():
             rows = np.frombuffer(bytes(rows), "<f4").reshape(-1, HIDDEN + 2)
@@ -299,7 +309,8 @@ def score_documents(documents: DataFrame, tokenizer_path: str, network: TokenNet
     Without ``network``, one is trained on the documents themselves, over the
     tokens of the byte-level BPE file at ``tokenizer_path``. A null or empty
     text scores 0 and has no mean; repeated rows score alike; other columns
-    are ignored. Returns doc_id, n_bytes, log_likelihood and
+    are ignored. Training goes over a corpus of few tokens up to ten times, as
+    one pass would teach little. Returns doc_id, n_bytes, log_likelihood and
     mean_log_likelihood (for each byte).
     """
     if network is None:
