@@ -2,27 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def summarize(df: DataFrame, col: str) -> DataFrame:
-    """Count, sum, average, minimum and maximum of one column; NULLs ignored."""
-    c = F.col(col)
-    return df.agg(F.count(c).alias("count"), F.sum(c).alias("sum"), F.avg(c).alias("avg"),
-                  F.min(c).alias("min"), F.max(c).alias("max"))
-
-
-def summarize_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
-                 having: Column | None = None, drop_null_keys: bool = False) -> DataFrame:
-    """Grouped measures with an optional HAVING; NULL keys form a group unless dropped."""
-    if drop_null_keys:
-        df = df.dropna(subset=list(keys))
-    out = df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
-    return out.where(having) if having is not None else out
-
-
 def value_counts(df: DataFrame, col: str, share: bool = False) -> DataFrame:
     """Rows per non-NULL value; with ``share``, its percentage of non-NULL rows.
 
@@ -45,8 +27,3 @@ def percent_where(col: str, value) -> Column:
     """Percentage of all rows (NULLs included) equal to ``value``; NULL with no rows."""
     hit = F.count_if(F.coalesce(F.col(col) == F.lit(value), F.lit(False)))
     return F.try_divide(F.lit(100.0) * hit, F.count(F.lit(1)).cast("double"))
-
-
-def top_k(df: DataFrame, by: str, k: int, tiebreak: str) -> DataFrame:
-    """First k rows by ``by`` descending, ties broken by ``tiebreak`` ascending."""
-    return df.orderBy(F.desc(by), F.asc(tiebreak)).limit(k)

@@ -29,37 +29,6 @@ def require_columns(df: DataFrame, required: Iterable[str],
     return df
 
 
-def conform(df: DataFrame, columns: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename columns, then select ``columns`` in that order."""
-    if renames:
-        df = df.withColumnsRenamed(dict(renames))
-    return df.select(*columns)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
-def keep_in_domain(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Keep rows whose value is listed; NULL is not."""
-    return df.where(F.col(col).isin(*values))
-
-
-def keep_in_range(df: DataFrame, col: str, lo=None, hi=None) -> DataFrame:
-    """Keep lo <= value <= hi (either bound optional); NULL is dropped."""
-    cond = F.col(col).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(col) <= F.lit(hi))
-    return df.where(cond)
-
-
-def keep_valid_phones(df: DataFrame, col: str, n: int = 11) -> DataFrame:
-    from wardflow.functions.phones import is_phone
-    return df.where(is_phone(col, n))
-
-
 def domain_offenders(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Distinct values of ``col`` that are NULL or not listed."""
     c = F.col(col)
@@ -90,10 +59,6 @@ def apply_filters(df: DataFrame, selections: Mapping[str, str | None] | None) ->
     return df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
 def lookup(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
            row_key: str = "line_no") -> DataFrame:
     """Left-join ``dim``, which has one row per key, onto ``facts``; keys are whole numbers.
@@ -108,21 +73,6 @@ def lookup(facts: DataFrame, dim: DataFrame, key: str, dim_key: str | None = Non
     return dealt.join(found, match, "left").drop("_dealt", "_found")
 
 
-def new_rows(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str],
-             fold_case: bool = False) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet (anti-join)."""
-    if existing is None:
-        return batch
-    if not fold_case:
-        return batch.join(existing.select(*keys), list(keys), "left_anti")
-    cond = None
-    ex = existing.select(*[F.lower(F.col(k).cast("string")).alias(f"_ex_{k}") for k in keys])
-    for k in keys:
-        c = F.lower(batch[k].cast("string")) == ex[f"_ex_{k}"]
-        cond = c if cond is None else cond & c
-    return batch.join(ex, cond, "left_anti")
-
-
 def mark_parent(df: DataFrame, fk: str, parents: DataFrame, pk: str,
                 flag: str = "_has_parent", row_key: str = "line_no") -> DataFrame:
     """Add ``flag``: true when ``fk`` is a key of ``parents`` (one row per key), false otherwise."""
@@ -130,13 +80,6 @@ def mark_parent(df: DataFrame, fk: str, parents: DataFrame, pk: str,
     return lookup(df, keys, fk, pk, row_key).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def split_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> tuple[DataFrame, DataFrame]:
-    """(rows whose non-NULL key has a parent, rows whose non-NULL key has none)."""
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
-    non_null = child.where(F.col(fk).isNotNull())
-    return non_null.join(keys, fk, "left_semi"), non_null.join(keys, fk, "left_anti")
-
-
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     """Reason of the first failing rule, or NULL when all pass.
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F
 
-from wardflow.schema import KEYS, TABLES, columns, ddl
+from wardflow.schema import KEYS, columns, ddl
 
 #: Ids that share a bucket of the index.
 BUCKET_IDS = 1 << 20
