@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wardflow import __version__
 from wardflow.operators import profile as P
 from wardflow.plans import analysis as A
+from wardflow.plans import care as C
 from wardflow.plans import dashboard as D
 from wardflow.plans import reports as R
 from wardflow.plans.load_all import load_all_tables as _load_all
-from wardflow.plans.merge import merge_payment_updates as merge_payments
+from wardflow.plans import merge as M
 from wardflow.plans.generate import generate_hospital
 from wardflow.plans.prepare import analysis_edits
 from wardflow.schema import ALL_RAW_TABLES, RAW_TABLES, RULES, WORDS, columns
@@ -345,6 +346,23 @@ def forecast_daily_visits(spark, folder):
     return A.forecast_daily_visits(_load(spark, folder).visits.accepted, 2024)
 
 
+def care_episodes(spark, folder):
+    """Episodes of care, without events whose patient was repaired; costs count as delivered."""
+    h = _load(spark, folder)
+    delivered = h.raw("medical_records").select("line_no", "prescription_cost").distinct()
+    records = h.of_known_patients("medical_records").drop("prescription_cost").join(delivered, "line_no")
+    return C.care_episodes(h.of_known_patients("visits"), records)
+
+
+def rebook_double_bookings(spark, folder):
+    return C.rebook_double_bookings(_load(spark, folder).appointments.accepted)
+
+
+def revenue_as_reported(spark, folder):
+    """Restated revenue: each payment month as known at every month end."""
+    return M.revenue_as_reported(_load(spark, folder).raw("payments"))
+
+
 # ---------------------------------------------------------------- storage jobs
 
 def _scratch(spark, name: str) -> str:
@@ -368,7 +386,7 @@ def export_tables_csv(spark, folder):
 def merge_payment_updates(spark, folder):
     """Bring every payment of the stored tables to its latest state; merging a batch again changes nothing."""
     h = _load(spark, folder)
-    return merge_payments(h.store, h.raw("payments"))
+    return M.merge_payment_updates(h.store, h.raw("payments"))
 
 
 def prepare_analysis_tables(spark, folder):

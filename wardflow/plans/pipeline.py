@@ -119,6 +119,11 @@ class HospitalLoad:
                     .withColumnsRenamed({f"_{c}": c for c in references}))
         return accepted.where(~repaired).unionByName(restored).select(*columns(table))
 
+    def of_known_patients(self, table: str) -> DataFrame:
+        """Accepted rows of ``table`` whose patient was accepted as delivered, with line_no."""
+        outcome = self.result(table).outcome
+        return outcome.where((F.col("status") == "accepted") & ~F.array_contains("_repairs", "patient_id"))
+
     @cached_property
     def disease_links(self) -> DataFrame:
         """Distinct (patient_id, disease_id) links whose patient and disease were accepted."""
