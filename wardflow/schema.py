@@ -63,6 +63,12 @@ TABLES: dict[str, dict[str, str]] = {
         "payment_date": "timestamp_ntz", "payment_status": "string", "transaction_id": "string",
         "received_at": "timestamp_ntz",
     },
+    # Patients who may be registered more than once.
+    "persons": {
+        "person_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string",
+        "age": "int", "height_cm": "decimal(5,2)", "weight_kg": "decimal(5,2)", "country": "string",
+        "city": "string", "visits_count": "int", "admission_date": "date",
+    },
     "doctor_department": {"doctor_id": "bigint", "department_id": "bigint", "workload_hours_week": "int"},
     "doctor_phones": {"doctor_id": "bigint", "phone": "string"},
     "patient_phones": {"patient_id": "bigint", "phone": "string"},
@@ -74,7 +80,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "patients": ("patient_id",), "doctors": ("doctor_id",), "departments": ("department_id",),
     "chronic_diseases": ("disease_id",), "appointments": ("appointment_id",), "visits": ("visit_id",),
     "medical_records": ("record_id",), "payments": ("payment_id",),
-    "payment_states": ("payment_id",),
+    "payment_states": ("payment_id",), "persons": ("person_id",),
     "doctor_department": ("doctor_id", "department_id"), "doctor_phones": ("doctor_id", "phone"),
     "patient_phones": ("patient_id", "phone"), "doctor_workplaces": ("doctor_id", "workplace"),
     "department_equipment": ("department_id", "equipment_name"),
