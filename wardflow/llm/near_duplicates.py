@@ -23,8 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wardflow.llm.components import connected_components, local_components
+from wardflow.llm.components import local_components
 from wardflow.llm.text import own_columns, text_key, text_of, texts_of, with_row
+from wardflow.operators.components import connected_components
 from wardflow.operators.staging import Stager
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
