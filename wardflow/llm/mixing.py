@@ -13,6 +13,7 @@ hashes, so a rerun gives the same mix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -23,6 +24,10 @@ from wardflow.operators.staging import Stager
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 BLOCK_DOCUMENTS, SHARD_WORDS = 256, 4_000_000
+#: Blocks of a source that a split draws one by one.
+EXACT_BLOCKS = 64
+#: Levels of the tree after which its nodes are dealt out to all tasks.
+DEAL_EVERY = 8
 
 
 def _targets(rows: DataFrame, weights: Sequence[int]) -> DataFrame:
@@ -49,21 +54,36 @@ def _targets(rows: DataFrame, weights: Sequence[int]) -> DataFrame:
 def _split(seed: int) -> Column:
     """Each source's share of a node's quotas that goes left, half of all blocks in total.
 
-    Every block goes left with the chance that keeps the total exact: blocks
-    still wanted over blocks still to come. That is one multivariate
-    hypergeometric draw.
+    One multivariate hypergeometric draw, source by source: a source's share
+    depends on how many blocks are still wanted of those still to come. Shares of
+    up to EXACT_BLOCKS are drawn block by block. Larger ones, whose distribution
+    hardly differs from it, come from a normal one of the same mean and variance,
+    so a node costs the same whatever the size of the corpus.
     """
     total = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
 
+    def uniform(s: Column, draw: int) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(seed + draw), F.col("shard"), F.col("level"), s["to_come"]), F.lit(2**31)) + draw) / 2.0**31
+
     def draw(s: Column, _: Column) -> Column:
-        chance = F.pmod(F.xxhash64(F.lit(seed), F.col("shard"), F.col("level"), s["to_come"]), F.lit(2**31)) / 2.0**31
-        left = (chance * s["to_come"] < s["wanted"]).cast("long")
+        left = (uniform(s, 0) * s["to_come"] < s["wanted"]).cast("long")
         return F.struct((s["to_come"] - 1).alias("to_come"), (s["wanted"] - left).alias("wanted"), (s["got"] + left).alias("got"))
 
-    def source(s: Column, quota: Column) -> Column:
+    def one_by_one(s: Column, quota: Column) -> Column:
         start = F.struct(s["to_come"].alias("to_come"), s["wanted"].alias("wanted"), F.lit(0).cast("long").alias("got"))
-        end = F.aggregate(F.when(quota > 0, F.sequence(F.lit(1).cast("long"), quota)).otherwise(F.array().cast("array<long>")), start, draw)
-        return F.struct(end["to_come"].alias("to_come"), end["wanted"].alias("wanted"), F.concat(s["left"], F.array(end["got"])).alias("left"))
+        return F.aggregate(F.sequence(F.lit(1).cast("long"), quota), start, draw, lambda end: end["got"])
+
+    def at_once(s: Column, quota: Column) -> Column:
+        share, others = quota / s["to_come"], s["to_come"] - quota
+        variance = s["wanted"] * share * (1 - share) * (s["to_come"] - s["wanted"]) / (s["to_come"] - 1)
+        normal = F.sqrt(-2 * F.ln(uniform(s, 1))) * F.cos(2 * math.pi * uniform(s, 2))
+        got = F.round(s["wanted"] * share + F.sqrt(variance) * normal).cast("long")
+        return F.greatest(F.lit(0).cast("long"), s["wanted"] - others, F.least(quota, s["wanted"], got))
+
+    def source(s: Column, quota: Column) -> Column:
+        got = F.when(quota == 0, F.lit(0).cast("long")).when(quota <= EXACT_BLOCKS, one_by_one(s, quota)).otherwise(at_once(s, quota))
+        lefts = F.concat(s["left"], F.array(got))
+        return F.struct((s["to_come"] - quota).alias("to_come"), (s["wanted"] - F.element_at(lefts, -1)).alias("wanted"), lefts.alias("left"))
 
     start = F.struct(total.alias("to_come"), F.floor(total / 2).alias("wanted"), F.array().cast("array<long>").alias("left"))
     return F.aggregate("quotas", start, source, lambda s: s["left"])
@@ -109,6 +129,8 @@ def plan_mix(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int
         F.transform("sources", lambda s: F.struct(s["source"].alias("source"), s["blocks"].alias("blocks"))).alias("sources"),
         F.col("sources.quota").alias("quotas"), F.lit(0).alias("shard"))
     for level in range(levels):
+        if level and level % DEAL_EVERY == 0:
+            tree = stage(tree.repartition("shard"), "nodes")
         halves = tree.withColumn("level", F.lit(level)).withColumn("left", _split(seed))
         right = F.zip_with("quotas", "left", lambda q, g: q - g)
         tree = halves.select("sources", F.explode(F.array(
