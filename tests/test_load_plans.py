@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from wardflow.plans import loaders as L
 from wardflow.schema import TABLES
 
@@ -25,3 +27,11 @@ def shuffles_of(df, column):
 def test_payments_are_dealt_once(spark):
     parents = [table(spark, name) for name in ("patients", "appointments", "medical_records", "departments")]
     assert shuffles_of(L.load_payments(table(spark, "payments"), *parents).outcome, "amount") == 1
+
+
+@pytest.mark.parametrize("name, column, parents", [
+    ("visits", "visit_date", ["patients"]), ("appointments", "notes", ["doctors", "patients"])])
+def test_events_are_dealt_once(spark, name, column, parents):
+    raw = table(spark, name, visit_date="timestamp_ntz") if name == "visits" else table(spark, name)
+    outcome = getattr(L, f"load_{name}")(raw, *[table(spark, p) for p in parents]).outcome
+    assert shuffles_of(outcome, column) == 1
