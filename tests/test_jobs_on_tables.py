@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.profile import rule_report
 from wardflow.operators.stats import percentiles
-from wardflow.plans.generate import generate_table, unique_number
+from wardflow.plans.generate import generate_hospital, generate_table, unique_number
 from wardflow.plans.merge import merge_payment_updates
 from wardflow.plans.prepare import analysis_edits, export_database, sample_links
 from wardflow.schema import RULES, WORDS
@@ -76,6 +76,14 @@ def test_generated_rows_depend_on_seed_and_number_alone(spark):
     assert {r["patient_id"] for r in rows} == set(range(1, 8)) and not any(v is None for r in rows for v in r)
 
 
+def test_generated_batches_are_stored_compactly(spark):
+    folder = new_folder(spark)
+    batches = generate_hospital({"patients": spark.range(2_000).toDF("line_no"), "doctors": spark.range(10).toDF("line_no")}, folder)
+    batches["patients"].write.option("compression", "snappy").parquet(f"{folder}/plain")
+    size = lambda name: spark.read.format("binaryFile").load(f"{folder}/{name}").agg(F.sum("length")).head()[0]
+    assert batches["patients"].count() == 20_000 and size("patients.parquet") < 0.8 * size("plain")
+
+
 @pytest.mark.parametrize("first", [0, 2 ** 40 - 2_000_000])
 def test_unique_numbers_never_clash(spark, first):
     numbers = spark.range(first, first + 2_000_000).select(unique_number(F.col("id"), 42).alias("n"))

@@ -27,6 +27,9 @@ DEGREES, GRADES = ("Bachelor", "Master", "PhD"), ("A", "B", "C", "D")
 #: 2^40 numbers can be permuted; an odd factor reaches each of them once.
 _SPACE, _FACTOR = 40, 0x9E3779B97F4A7C15 % 2 ** 40 | 1
 
+#: Parquet options for numbered rows with drawn values.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
 
 def unique_number(number: Column, seed: int) -> Column:
     """A number below 2^40 that no other ``number`` from 0 to 2^40 gets.
@@ -151,6 +154,7 @@ def generate_hospital(like: Mapping[str, DataFrame], folder: str, factor: int =
     out = {}
     for table in sizes:
         path = f"{folder.rstrip('/')}/{table}.parquet"
-        generate_table(spark, table, sizes, seed).write.parquet(path)
+        # Rows are numbered and drawn values repeat little: stored as differences and in few bits, they take half the space.
+        generate_table(spark, table, sizes, seed).write.options(**COMPACT).parquet(path)
         out[table] = spark.read.parquet(path)
     return out
