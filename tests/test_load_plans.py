@@ -7,6 +7,7 @@ import re
 import pytest
 
 from wardflow.plans import loaders as L
+from wardflow.plans.wide import build_wide_table
 from wardflow.schema import TABLES
 
 
@@ -15,12 +16,12 @@ def table(spark, name, **more):
     return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in kinds.items()))
 
 
-def shuffles_of(df, column):
-    """How many shuffles of the plan carry ``column``."""
+def shuffles_of(df, column, kind="Exchange"):
+    """How many shuffles of the plan, or broadcasts, carry ``column``."""
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
         df.explain("formatted")
-    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", text.getvalue())
+    inputs = re.findall(rf"\(\d+\) {kind}\nInput \[\d+\]: \[(.*)\]", text.getvalue())
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
@@ -35,3 +36,10 @@ def test_events_are_dealt_once(spark, name, column, parents):
     raw = table(spark, name, visit_date="timestamp_ntz") if name == "visits" else table(spark, name)
     outcome = getattr(L, f"load_{name}")(raw, *[table(spark, p) for p in parents]).outcome
     assert shuffles_of(outcome, column) == 1
+
+
+def test_wide_rows_get_their_month_after_the_joins(spark):
+    raw = [table(spark, name) for name in ("payments", "patients", "medical_records", "departments", "appointments", "doctors")]
+    links = spark.createDataFrame([], "patient_id bigint, disease_name string")
+    wide = build_wide_table(*raw, links, table(spark, "department_equipment"))
+    assert shuffles_of(wide, "payment_date") > 0 and shuffles_of(wide, "month_year") == 0
