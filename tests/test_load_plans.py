@@ -3,12 +3,15 @@
 import contextlib
 import io
 import re
+import uuid
 
 import pytest
 
 from wardflow.plans import loaders as L
 from wardflow.plans.wide import build_wide_table
 from wardflow.schema import TABLES
+from wardflow.session import checkpoint_dir
+from wardflow.streaming.payments import store_batches
 
 
 def table(spark, name, **more):
@@ -43,3 +46,12 @@ def test_wide_rows_get_their_month_after_the_joins(spark):
     links = spark.createDataFrame([], "patient_id bigint, disease_name string")
     wide = build_wide_table(*raw, links, table(spark, "department_equipment"))
     assert shuffles_of(wide, "payment_date") > 0 and shuffles_of(wide, "month_year") == 0
+
+
+def test_growing_parents_are_not_broadcast_for_every_batch(spark, monkeypatch):
+    keys = {"patients": "patient_id", "appointments": "appointment_id", "medical_records": "record_id", "departments": "department_id"}
+    loaded, load = [], L.load_payments
+    monkeypatch.setattr(L, "load_payments", lambda *args, **options: loaded.append(load(*args, **options)) or loaded[-1])
+    run = store_batches(spark, f"{checkpoint_dir(spark)}/stream-{uuid.uuid4().hex}", {name: spark.range(5).toDF(key) for name, key in keys.items()})
+    run(table(spark, "payments", received_at="timestamp_ntz"), 0)
+    assert shuffles_of(loaded[0].outcome, "_parent", "BroadcastExchange") == 1  # the departments, which stay few

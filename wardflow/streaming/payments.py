@@ -30,6 +30,8 @@ TABLE = "payments"
 def store_batches(spark: SparkSession, target: str, parents: dict[str, DataFrame]) -> Callable[[DataFrame, int], None]:
     """What to do with each micro-batch: load it into the payments table below ``target``."""
     store = TableStore(spark, target)
+    # Parents grow with the payments. Merged with them, they don't pass through the driver again for every batch.
+    parents = {name: rows if name == "departments" else rows.hint("merge") for name, rows in parents.items()}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         delivery = f"batch-{batch_id}"
