@@ -30,7 +30,7 @@ TABLE = "payments"
 def store_batches(spark: SparkSession, target: str, parents: dict[str, DataFrame]) -> Callable[[DataFrame, int], None]:
     """What to do with each micro-batch: load it into the payments table below ``target``."""
     store = TableStore(spark, target)
-    # Parents grow with the payments. Merged with them, they don't pass through the driver again for every batch.
+    # Parents and stored payments grow. Merged with a batch, they don't pass through the driver again for every one.
     parents = {name: rows if name == "departments" else rows.hint("merge") for name, rows in parents.items()}
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +42,8 @@ def store_batches(spark: SparkSession, target: str, parents: dict[str, DataFrame
         decided = taken = None
         if store.log(TABLE):
             refused = store.outcome(TABLE).where(F.col("status") == L.REJECTED).select("payment_id")
-            decided = store.ids_near(TABLE, lines).unionByName(refused)
-            taken = store.rows(TABLE).select("transaction_id")
+            decided = store.ids_near(TABLE, lines).unionByName(refused).hint("merge")
+            taken = store.rows(TABLE).select("transaction_id").hint("merge")
         result = L.load_payments(lines, parents["patients"], parents["appointments"], parents["medical_records"], parents["departments"],
                                  decided, taken, order=("received_at", "line_no"), stage=stage)
         store.append(TABLE, delivery, result.outcome)
