@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from wardflow.operators import lines
 from wardflow.operators.relational import DomainError
 from wardflow.operators.repair import rekey_collisions, suffix_duplicates, with_repairs
 from wardflow.plans import loaders as L
@@ -151,3 +152,12 @@ def test_load_is_independent_of_partitioning(spark, data_dir):
     raw = spark.read.parquet(f"{folder}/visits.parquet").repartition(7)
     b = HospitalLoad(spark, _store(spark), folder, raw={"visits": raw}).visits.accepted
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_large_batches_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TASK_LINES", 10)
+    n = 40 * spark.sparkContext.defaultParallelism
+    batch = spark.range(n).select(F.col("id").alias("line_no"))
+    tasks = lines.once_per_line(batch.unionByName(batch)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == n
+    assert max(r["count"] for r in tasks) <= 30
